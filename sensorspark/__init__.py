@@ -18,3 +18,12 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (the NumPy kernels and their pandas
+# wrappers) are shipped by value, so executors need no installed copy of
+# this package whatever their working directory.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
