@@ -273,3 +273,92 @@ def persistence_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, the mean over its channels of the persistence RMSE."""
     m = persistence_channel_metrics(spark, data_dir)
     return m.groupBy("device_id").agg(F.max("n_rows").alias("n_rows"), F.avg("rmse").alias("rmse_mean"))
+
+
+# recurrent forecaster ------------------------------------------------------------------
+
+GRU_LENGTH = 144
+
+
+def sequences_table(p: SensorPipeline, length: int = GRU_LENGTH) -> DataFrame:
+    return p.ws.materialize(f"gru_sequences_{length}", sequence_frame(p, length))
+
+
+def target_scales(p: SensorPipeline) -> DataFrame:
+    """Per board, arrays of the 14 target means and scales in channel order."""
+    st = scaler_stats(p).filter(F.col("role") == "target")
+    order = {c: i for i, c in enumerate(SEQUENCE_TARGETS)}
+    idx = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
+    st = st.withColumn("_i", idx[F.col("column")])
+    agg = st.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct("_i", "mean", "scale"))).alias("_s"))
+    return agg.select("device_id", F.col("_s.mean").alias("t_mean"), F.col("_s.scale").alias("t_scale"))
+
+
+def gru_run(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args):
+    """Trains the recurrent forecaster on the train sequences (validation
+    sequences drive early stopping) and scores the test sequences in
+    original units. Returns (model, predictions)."""
+    from sensorspark.operators.sequence import fit_gru, predict_gru
+
+    seq = sequences_table(p, length)
+    model = fit_gru(
+        p.spark,
+        seq.filter(F.col("split") == "train"),
+        seq.filter(F.col("split") == "val"),
+        n_in=len(SEQUENCE_INPUTS),
+        n_out=len(SEQUENCE_TARGETS),
+        **fit_args,
+    )
+    pred = predict_gru(seq.filter(F.col("split") == "test"), model)
+    # One row of 14 means and scales per board.
+    pred = pred.join(F.broadcast(target_scales(p)), "device_id")
+    unscale = lambda c: F.transform(c, lambda v, i: v * F.col("t_scale")[i] + F.col("t_mean")[i])
+    out = pred.select("device_id", "end_ts", unscale("y").alias("y"), unscale("yhat").alias("yhat"))
+    return model, p.ws.materialize(f"gru_predictions_{length}", out)
+
+
+def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurrent forecaster (GRU 64, Dense 64 ReLU, Dense 14; Adam, MSE,
+    up to 20 epochs, batch 64, patience 3) trained on the train sequences
+    and its 14-channel predictions of the test sequences, in original units.
+    The loss history is written beside them."""
+    p = SensorPipeline(spark, data_dir)
+    model, pred = gru_run(p)
+    hist = spark.createDataFrame(model.history or [], "epoch int, loss double, val_loss double")
+    p.ws.materialize("gru_history", hist)
+    return pred
+
+
+def gru_errors(pred: DataFrame) -> DataFrame:
+    z = pred.select("device_id", "end_ts", F.posexplode(F.arrays_zip("y", "yhat")).alias("i", "e"))
+    return z.select(
+        "device_id", "end_ts", F.concat(F.lit("R"), (F.col("i") + 1).cast("string")).alias("sensor_id"),
+        F.col("e.y").alias("y"), F.col("e.yhat").alias("yhat"),
+    )
+
+
+def gru_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board and channel: MAE, RMSE, MAPE and floored R^2 of the recurrent
+    forecaster on the test sequences, in original units."""
+    _, pred = gru_run(SensorPipeline(spark, data_dir))
+    m = metrics.regression_metrics(gru_errors(pred), SERIES, count_name="n_rows")
+    return m.select(*SERIES, "n_rows", "mae", "rmse", "mape", "r2")
+
+
+def gru_vs_persistence_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, mean channel RMSE of the recurrent forecaster and of
+    persistence on the same timestamps, and whether the model wins."""
+    p = SensorPipeline(spark, data_dir)
+    _, pred = gru_run(p)
+    g = gru_errors(pred).withColumnRenamed("end_ts", "timestamp_norm")
+    base = persistence_rows(p).withColumnRenamed("yhat", "yhat_p")
+    j = g.join(base.select("device_id", "timestamp_norm", "sensor_id", "yhat_p"), ["device_id", "timestamp_norm", "sensor_id"])
+    per = j.groupBy(*SERIES).agg(
+        F.sqrt(F.avg((F.col("yhat") - F.col("y")) ** 2)).alias("rmse_gru"),
+        F.sqrt(F.avg((F.col("yhat_p") - F.col("y")) ** 2)).alias("rmse_persistence"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    out = per.groupBy("device_id").agg(
+        F.max("n").alias("n_rows"), F.avg("rmse_gru").alias("rmse_gru"), F.avg("rmse_persistence").alias("rmse_persistence")
+    )
+    return out.withColumn("gru_beats_persistence", F.col("rmse_gru") < F.col("rmse_persistence"))

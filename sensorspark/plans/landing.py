@@ -19,7 +19,7 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of every landed file: the rows of its latest upload (latest
     arrival, then larger upload id), each (upload_id, line_no) once, all
     columns unchanged. Written as the current table of the run."""
-    return SensorPipeline(spark, data_dir).current
+    return SensorPipeline(spark, data_dir).current_table()
 
 
 def run_starts(uploads: DataFrame) -> DataFrame:

@@ -69,7 +69,13 @@ class SensorPipeline:
 
     @cached_property
     def current(self) -> DataFrame:
-        """The current table, written once per run."""
+        """Current rows as a lazy plan. They are as large as the landed data,
+        so they are not written unless a job asks for the table
+        (``current_table``); the bounded resampled table is what gets reused."""
+        return self.current_plan()
+
+    def current_table(self) -> DataFrame:
+        """The current table, written once per run and re-read."""
         return self.ws.materialize("current_readings", self.current_plan())
 
     @cached_property
