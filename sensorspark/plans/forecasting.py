@@ -134,16 +134,25 @@ def forecast_trace_r10(spark: SparkSession, data_dir: str) -> DataFrame:
 # forests ---------------------------------------------------------------------
 
 def forest_run(p: SensorPipeline, trees: int = 120, depth: int = 12, seed: int = 42):
-    """Fits one forest per eligible series; returns (models, predictions)."""
+    """Fits one forest per series that has a linear model (>= 12 train rows
+    and a test row) and scores its test rows. Returns (seconds per series,
+    predictions)."""
     s = supervised_frame(p)
+    cols = [*SERIES, "timestamp_norm", *MODEL_FEATURES, "y_next", "split"]
+    # Partitioned by series, so each fit reads only its own rows.
+    data = p.ws.materialize("forest_input", s.select(*cols), partition_by=SERIES)
     eligible = linear_models(p).select(*SERIES)
     keys = [tuple(r) for r in eligible.orderBy(*SERIES).collect()]
-    train = s.filter(F.col("split") == "train")
-    fitted = models.fit_forests(train, SERIES, MODEL_FEATURES, "y_next", keys, trees, depth, seed)
-    test = s.filter(F.col("split") == "test")
-    pred = models.predict_forests(test, fitted, SERIES, MODEL_FEATURES)
-    pred = pred.select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), "yhat")
-    return fitted, pred
+    out = p.ws.path("forest_predictions")
+    timings = models.backtest_forests(
+        data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test"),
+        SERIES, MODEL_FEATURES, "y_next", keys, out, keep=["timestamp_norm"], trees=trees, depth=depth, seed=seed,
+    )
+    if not keys:
+        empty = s.select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), F.lit(None).cast("double").alias("yhat")).limit(0)
+        return timings, empty
+    pred = p.spark.read.parquet(out).select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), "yhat")
+    return timings, pred
 
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +160,6 @@ def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     train rows, scored on test rows."""
     p = SensorPipeline(spark, data_dir)
     _, pred = forest_run(p)
-    pred = p.ws.materialize("forest_predictions", pred)
     m = metrics.regression_metrics(pred, SERIES)
     return m.withColumn("model", F.lit("rf")).select(*METRIC_COLUMNS)
 
@@ -169,17 +177,22 @@ def backtest(spark: SparkSession, data_dir: str, algos: tuple[str, ...] = ("lr",
     for a in algos:
         t0 = time.perf_counter()
         if a == "lr":
-            mdl = linear_models(p)
+            linear_models(p)
             fit_s = time.perf_counter() - t0
             pred = linear_scored(p)
+            t1 = time.perf_counter()
+            pred = p.ws.materialize("lr_predictions", pred.withColumn("model", F.lit(a)))
+            infer_s = time.perf_counter() - t1
+            m = metrics.regression_metrics(pred, SERIES).withColumn("model", F.lit(a))
+            m = m.select(*METRIC_COLUMNS).withColumns({"train_s": F.lit(fit_s), "infer_s": F.lit(infer_s)})
         else:
-            fitted, pred = forest_run(p)
-            fit_s = sum(v[1] for v in fitted.values())
-        t1 = time.perf_counter()
-        pred = p.ws.materialize(f"{a}_predictions", pred.withColumn("model", F.lit(a)))
-        infer_s = time.perf_counter() - t1
-        m = metrics.regression_metrics(pred, SERIES).withColumn("model", F.lit(a))
-        parts.append(m.select(*METRIC_COLUMNS).withColumns({"train_s": F.lit(fit_s), "infer_s": F.lit(infer_s)}))
+            timings, pred = forest_run(p)
+            # One timing row per fitted series.
+            rows = [(*k, float(v[0]), float(v[1])) for k, v in timings.items()]
+            tdf = spark.createDataFrame(rows, "device_id long, sensor_id string, train_s double, infer_s double")
+            m = metrics.regression_metrics(pred, SERIES).withColumn("model", F.lit(a))
+            m = m.select(*METRIC_COLUMNS).join(tdf, SERIES, "left")
+        parts.append(m)
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)

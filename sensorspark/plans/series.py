@@ -139,7 +139,9 @@ def high_heater_co_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query (i): total, mean and maximum CO over current rows whose heater
     voltage is strictly above the board's threshold."""
     p = SensorPipeline(spark, data_dir)
-    return analytics.high_heater_co(p.current, thresholds(p), ["device_id"])
+    # One threshold per board of a fixed registry: broadcasting it keeps a hot
+    # board's rows out of a single join task.
+    return analytics.high_heater_co(p.current, F.broadcast(thresholds(p)), ["device_id"])
 
 
 def channel_mean_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +186,17 @@ def humid_high_co_share(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_number(F.try_element_at(fields, F.lit(2))).alias("co"),
         parse_number(F.try_element_at(fields, F.lit(3))).alias("rh"),
     )
-    lines = lines.join(p.uploads.select("upload_id", "device_id"), "upload_id")
     match = (F.col("nf") >= 3) & analytics.high_co_low_humidity("co", "rh")
-    return analytics.condition_share(lines, ["device_id"], match).select("device_id", "n_match", "n_total", "pct")
+    # Counted per upload first, so only one row per upload meets the manifest.
+    per_upload = lines.groupBy("upload_id").agg(
+        F.count_if(F.coalesce(match, F.lit(False))).alias("n_match"), F.count(F.lit(1)).alias("n_total")
+    )
+    per_board = per_upload.join(p.uploads.select("upload_id", "device_id"), "upload_id").groupBy("device_id").agg(
+        F.sum("n_match").alias("n_match"), F.sum("n_total").alias("n_total")
+    )
+    return per_board.select(
+        "device_id", "n_match", "n_total", F.try_divide(F.col("n_match") * 100.0, F.col("n_total").cast("double")).alias("pct")
+    )
 
 
 def max_divider_resistance_by_voltage(spark: SparkSession, data_dir: str) -> DataFrame:
