@@ -278,3 +278,27 @@ def write_partitioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     write_series_partitions(p.rebased_series(), path)
     back = spark.read.parquet(path)
     return back.select("device_id", "day", *[c for c in REBASED_COLUMNS if c != "device_id"])
+
+
+def channel_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline drift per board and channel: the least-squares slope of the
+    5-minute resistance means against real time, in MOhm per day, with the
+    number of buckets and the span in days. Metal-oxide channels drift as
+    they age, so a large slope flags a channel for recalibration. One
+    grouped aggregate of moments; NULL below two buckets or a zero span."""
+    from sensorspark.functions.columns import seconds_between
+
+    s = SensorPipeline(spark, data_dir).rebased_series().filter(F.col("res_mean").isNotNull())
+    # Time from the series' first bucket keeps the moments well conditioned;
+    # one row per series, boards x 14 at most.
+    first = s.groupBy("device_id", "sensor_id").agg(F.min("t5").alias("_t0"))
+    s = s.join(F.broadcast(first), ["device_id", "sensor_id"])
+    s = s.withColumn("_d", seconds_between("_t0", "t5") / 86400.0)
+    agg = s.groupBy("device_id", "sensor_id").agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.covar_pop("_d", "res_mean").alias("_c"),
+        F.var_pop("_d").alias("_v"),
+        (F.max("_d") - F.min("_d")).alias("span_days"),
+    )
+    slope = F.when((F.col("n_buckets") >= 2) & (F.col("_v") > 0), F.col("_c") / F.col("_v"))
+    return agg.select("device_id", "sensor_id", "n_buckets", "span_days", slope.alias("slope_per_day"))

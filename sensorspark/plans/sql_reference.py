@@ -241,6 +241,17 @@ FROM split WHERE split = 'test' GROUP BY device_id, sensor_id""",
 )
 
 
+CHANNEL_BASELINE_DRIFT_SQL = "WITH" + _SERIES + """,
+d AS (
+  SELECT device_id, sensor_id, res_mean,
+    (epoch_us(t5) - min(epoch_us(t5)) OVER (PARTITION BY device_id, sensor_id)) / 86400e6 AS dd
+  FROM series WHERE res_mean IS NOT NULL
+)
+SELECT device_id, sensor_id, count(*) AS n_buckets, max(dd) - min(dd) AS span_days,
+  CASE WHEN count(*) >= 2 AND var_pop(dd) > 0 THEN covar_pop(dd, res_mean) / var_pop(dd) END AS slope_per_day
+FROM d GROUP BY device_id, sensor_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -269,4 +280,5 @@ def reference_sql() -> dict[str, str]:
         "duplicate_rows_report": DUPLICATE_ROWS_REPORT_SQL,
         "split_counts": SPLIT_COUNTS_SQL,
         "persistence_metrics": PERSISTENCE_METRICS_SQL,
+        "channel_baseline_drift": CHANNEL_BASELINE_DRIFT_SQL,
     }
