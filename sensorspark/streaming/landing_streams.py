@@ -94,7 +94,14 @@ def merge_uploads(spark: SparkSession, batch: DataFrame, target: str) -> None:
     is ignored when older. The merged rows are checkpointed before the
     touched partitions are overwritten, so the table is never read and
     rewritten in one plan; re-running a batch gives the same table."""
-    b = batch.select(*READING_COLUMNS)
+    b = batch.select(*READING_COLUMNS).persist()
+    try:
+        _merge(spark, b, target)
+    finally:
+        b.unpersist()
+
+
+def _merge(spark: SparkSession, b: DataFrame, target: str) -> None:
     version = F.struct("ingested_at", "upload_id")
     newest = b.groupBy("file").agg(F.max(version).alias("_v"))
     rows = b.join(newest, "file").filter(version == F.col("_v"))
@@ -172,12 +179,17 @@ def resample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
     to their batch partition (a replayed batch overwrites its own output),
     then buckets closed by the batch's arrival clock (bucket end + lateness
     before the newest arrival) get their alert, once."""
-    b = batch.withColumn("_batch", F.lit(batch_id))
-    accepted = b.filter(~F.col("_late"))
-    overwrite_partitions(_bucket_partials(accepted).withColumn("batch_id", F.lit(batch_id)), paths.partials, ["batch_id"])
-    late = b.filter(F.col("_late")).groupBy("device_id").agg(F.count(F.lit(1)).alias("n_late"))
-    overwrite_partitions(late.withColumn("batch_id", F.lit(batch_id)), paths.late, ["batch_id"])
-    clock = b.agg(F.max("ingested_at")).first()[0]
+    # The batch feeds three outputs; persisting it keeps the source read and
+    # the de-duplication state update to one evaluation per batch.
+    b = batch.select("device_id", "t5", "ingested_at", "_late", *CONTEXT_RAW, *CHANNEL_RAW).persist()
+    try:
+        accepted = b.filter(~F.col("_late"))
+        overwrite_partitions(_bucket_partials(accepted).withColumn("batch_id", F.lit(batch_id)), paths.partials, ["batch_id"])
+        late = b.filter(F.col("_late")).groupBy("device_id").agg(F.count(F.lit(1)).alias("n_late"))
+        overwrite_partitions(late.withColumn("batch_id", F.lit(batch_id)), paths.late, ["batch_id"])
+        clock = b.agg(F.max("ingested_at")).first()[0]
+    finally:
+        b.unpersist()
     if clock is not None:
         raise_alerts(spark, paths, batch_id, clock - lateness)
 
