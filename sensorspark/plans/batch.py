@@ -29,7 +29,7 @@ def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     def step(stage: str, name: str, build) -> DataFrame:
         t = time.perf_counter()
         df = build()
-        if name not in p.ws._written:
+        if not p.ws.has(name):
             df = p.ws.materialize(name, df)
         n = df.count()
         report.append((len(report) + 1, stage, name, n, round(time.perf_counter() - t, 3), p.ws.path(name)))
@@ -37,7 +37,7 @@ def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None =
 
     # land
     step("land", "current_readings", p.current_table)
-    p.__dict__["current"] = p.ws.table("current_readings").select(*p.current_plan().columns)
+    p.reuse_current_table()
     step("land", "text_readings", lambda: landing.parsed_text_rows(p.csv_lines, p.uploads))
     step("land", "quarantined_lines", lambda: landing.quarantined_lines(p.csv_lines))
     step("land", "late_uploads", lambda: landing.late_uploads(p.uploads))

@@ -45,8 +45,9 @@ def timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # text logs -------------------------------------------------------------------
 
 def distinct_lines(csv_lines: DataFrame) -> DataFrame:
-    """Each (upload_id, line_no) once; copies of a line are identical."""
-    return csv_lines.dropDuplicates(["upload_id", "line_no"])
+    """Each (upload_id, line_no) once. Copies of a line are identical, so a
+    distinct over the line's columns (a hash aggregate) keeps one."""
+    return csv_lines.select("upload_id", "file", "line_no", "line", "ingested_at").distinct()
 
 
 def parsed_text_rows(csv_lines: DataFrame, uploads: DataFrame) -> DataFrame:

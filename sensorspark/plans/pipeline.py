@@ -78,6 +78,11 @@ class SensorPipeline:
         """The current table, written once per run and re-read."""
         return self.ws.materialize("current_readings", self.current_plan())
 
+    def reuse_current_table(self) -> None:
+        """Makes later stages read the written current table instead of
+        recomputing current rows (for runs that write it anyway)."""
+        self.__dict__["current"] = self.current_table()
+
     @cached_property
     def timed(self) -> DataFrame:
         """Current rows with run start and absolute event time."""

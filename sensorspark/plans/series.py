@@ -170,8 +170,10 @@ def site_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_text_lines(csv_lines: DataFrame) -> DataFrame:
-    """Each file's latest text upload, each line once."""
-    return current_rows(csv_lines)
+    """Each file's latest text upload, each line once (copies are identical,
+    so the line text joins the key and the de-duplication stays a hash
+    aggregate)."""
+    return current_rows(csv_lines, key=("upload_id", "line_no", "line"))
 
 
 def humid_high_co_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,10 @@ def latest_uploads(
         cands = cands.unionByName(
             uploads.select(F.col("path").alias("file"), "upload_id", F.col("uploaded_at").alias("arrived_at"))
         )
-    return cands.groupBy("file").agg(
+    # A hash aggregate first reduces the raw rows to one row per upload; the
+    # struct comparison then runs on that small set only.
+    uploads_seen = cands.distinct()
+    return uploads_seen.groupBy("file").agg(
         F.max_by("upload_id", F.struct("arrived_at", "upload_id")).alias("upload_id")
     )
 
@@ -56,4 +59,6 @@ def current_rows(
         F.col("file").alias(file_col), "upload_id"
     )
     kept = landed.join(winners, [file_col, "upload_id"], "left_semi")
-    return kept.dropDuplicates(list(key))
+    # An upload has one path, so adding it to the key changes nothing but
+    # leaves only fixed-width columns to carry: a hash, not a sort, aggregate.
+    return kept.dropDuplicates([*key, file_col])

@@ -46,6 +46,9 @@ class Workspace:
             self._written[name] = self.path(name)
         return self.spark.read.parquet(self._written[name]).select(*df.columns)
 
+    def has(self, name: str) -> bool:
+        return name in self._written
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._written[name])
 

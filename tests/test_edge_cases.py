@@ -187,3 +187,12 @@ def test_null_spans(spark):
     df = spark.createDataFrame([(1, t, v) for t, v in zip(ticks(5), vals)], "k int, ts timestamp_ntz, v double")
     spans = features.null_spans(df, ["k"], "ts", "v").orderBy("first_ts").collect()
     assert [(r.first_ts, r.last_ts, r.n_buckets) for r in spans] == [(ticks(5)[1], ticks(5)[2], 2), (ticks(5)[4], ticks(5)[4], 1)]
+
+
+def test_significant_lags_and_memory_length(spark):
+    rows = [(1, 1, 0.5, 0.2, 0.8), (1, 2, 0.1, -0.1, 0.3), (1, 3, -0.4, -0.6, -0.2), (2, 1, None, None, None)]
+    df = spark.createDataFrame(rows, "k int, lag int, acf double, ci_lo double, ci_hi double")
+    sig = {r.k: (r.n_significant, r.lags) for r in diagnostics.significant_lags(df, ["k"], "acf").collect()}
+    assert sig == {1: (2, [1, 3]), 2: (0, [])}
+    mem = {r.k: (r.max_lag, r.memory_minutes) for r in diagnostics.memory_length(diagnostics.significant_lags(df, ["k"], "acf"), ["k"]).collect()}
+    assert mem == {1: (3, 15), 2: (None, None)}
