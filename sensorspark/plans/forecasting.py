@@ -247,10 +247,13 @@ def scale_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_rows(p: SensorPipeline) -> DataFrame:
+    """Split rows standardised with their board's train statistics, written
+    once: the per-split windows that follow then start from a plain scan
+    rather than from the split's own window plan."""
     rows = split_frame(p)
     st = scaler_stats(p).withColumnRenamed("scale", "std")
     cols = [*SEQUENCE_INPUTS, *SEQUENCE_TARGETS]
-    return scaling.apply_standardizer(rows, st.withColumnRenamed("column", "feature"), BOARD, cols)
+    return p.ws.materialize("scaled_rows", scaling.apply_standardizer(rows, st.withColumnRenamed("column", "feature"), BOARD, cols))
 
 
 def sequence_frame(p: SensorPipeline, length: int = 144) -> DataFrame:
@@ -262,12 +265,12 @@ def sequence_frame(p: SensorPipeline, length: int = 144) -> DataFrame:
 def gru_sequence_dataset(spark: SparkSession, data_dir: str, length: int = 144) -> DataFrame:
     """Scaled ``length``-step input windows with the next step's 14 scaled
     channel targets per board and split; windows never cross splits."""
-    return sequence_frame(SensorPipeline(spark, data_dir), length)
+    return sequences_table(SensorPipeline(spark, data_dir), length)
 
 
 def persistence_rows(p: SensorPipeline, length: int = 144) -> DataFrame:
     """Test rows that end a sequence window (positions length-1 .. m-2)."""
-    s = split_frame(p).filter(F.col("split") == "test")
+    s = p.ws.materialize("timeline_split_rows", split_frame(p)).filter(F.col("split") == "test")
     m = F.count(F.lit(1)).over(Window.partitionBy(*BOARD))
     s = s.withColumn("_m", m).filter((F.col("pos") >= length - 1) & (F.col("pos") <= F.col("_m") - 2))
     return metrics.channel_errors(s, BOARD, "timestamp_norm", SEQUENCE_TARGETS, CHANNELS, CHANNELS)
