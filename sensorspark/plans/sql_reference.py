@@ -252,6 +252,62 @@ SELECT device_id, sensor_id, count(*) AS n_buckets, max(dd) - min(dd) AS span_da
 FROM d GROUP BY device_id, sensor_id"""
 
 
+# Text lines: white space of any kind is trimmed, a field is a number only
+# when it is a decimal literal, and copies of a line are identical.
+_WS = "' \t\r\n\x0b\x0c'"
+_NUM = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _number(x: str) -> str:
+    t = f"trim({x}, {_WS})"
+    return f"(CASE WHEN regexp_full_match({t}, {_NUM}) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+_CURRENT_TEXT = """
+tw AS (
+  SELECT file, upload_id FROM (
+    SELECT file, upload_id, row_number() OVER (PARTITION BY file ORDER BY t DESC, upload_id DESC) AS rk
+    FROM (SELECT DISTINCT file, upload_id, ingested_at AS t FROM csv_lines)
+  ) WHERE rk = 1
+),
+ctext AS (
+  SELECT DISTINCT c.upload_id, c.file, c.line_no, c.line FROM csv_lines c JOIN tw USING (file, upload_id)
+  WHERE NOT starts_with(c.line, 'Time')
+),
+fields AS (SELECT upload_id, line, string_split(line, ',') AS f FROM ctext)"""
+
+HUMID_HIGH_CO_SHARE_SQL = "WITH" + _CURRENT_TEXT + f"""
+SELECT u.device_id,
+  count(*) FILTER (WHERE len(f) >= 3 AND {_number('f[2]')} > 10 AND {_number('f[3]')} < 30) AS n_match,
+  count(*) AS n_total,
+  100.0 * count(*) FILTER (WHERE len(f) >= 3 AND {_number('f[2]')} > 10 AND {_number('f[3]')} < 30) / count(*) AS pct
+FROM fields JOIN uploads u USING (upload_id) GROUP BY u.device_id"""
+
+MAX_DIVIDER_RESISTANCE_BY_VOLTAGE_SQL = "WITH" + _CURRENT_TEXT + f""",
+v AS (
+  SELECT CAST(round(CAST({_number('f[6]')} AS DECIMAL(18, 6)), 2) AS DOUBLE) AS heater_v
+  FROM fields WHERE len(f) > 5 AND {_number('f[6]')} IS NOT NULL
+)
+SELECT heater_v, max((5.0 - heater_v) / heater_v * 1000000.0) AS max_r, count(*) AS n_lines
+FROM v WHERE heater_v <> 0 GROUP BY heater_v"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH d AS (SELECT DISTINCT upload_id, line_no, file, line FROM csv_lines),
+f AS (SELECT *, string_split(line, ',') AS f FROM d),
+r AS (
+  SELECT upload_id, line_no, file, line, CAST(len(f) AS INTEGER) AS n_fields,
+    CASE WHEN trim(line, {_WS}) = '' THEN 'blank'
+         WHEN starts_with(line, 'Time') THEN 'header'
+         WHEN starts_with(line, '#') THEN 'comment'
+         WHEN len(f) < 20 THEN 'short'
+         WHEN len(f) > 20 THEN 'long'
+         WHEN len(list_filter(f, lambda x: trim(x, {_WS}) <> '' AND NOT regexp_full_match(trim(x, {_WS}), {_NUM}))) > 0 THEN 'bad_field'
+    END AS reason
+  FROM f
+)
+SELECT upload_id, line_no, file, reason, n_fields, line FROM r WHERE reason IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -281,4 +337,7 @@ def reference_sql() -> dict[str, str]:
         "split_counts": SPLIT_COUNTS_SQL,
         "persistence_metrics": PERSISTENCE_METRICS_SQL,
         "channel_baseline_drift": CHANNEL_BASELINE_DRIFT_SQL,
+        "humid_high_co_share": HUMID_HIGH_CO_SHARE_SQL,
+        "max_divider_resistance_by_voltage": MAX_DIVIDER_RESISTANCE_BY_VOLTAGE_SQL,
+        "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
     }
