@@ -308,6 +308,38 @@ r AS (
 SELECT upload_id, line_no, file, reason, n_fields, line FROM r WHERE reason IS NOT NULL"""
 
 
+FILE_INGEST_RECONCILIATION_SQL = f"""
+WITH t_line AS (SELECT upload_id, line_no, count(*) AS c FROM readings GROUP BY 1, 2),
+typed AS (SELECT upload_id, sum(c) AS t_landed, count(*) AS t_distinct FROM t_line GROUP BY 1),
+x_line AS (SELECT upload_id, line_no, any_value(line) AS line, count(*) AS c FROM csv_lines GROUP BY 1, 2),
+x_f AS (SELECT *, string_split(line, ',') AS f FROM x_line),
+x_kind AS (
+  SELECT upload_id, c,
+    CASE WHEN trim(line, {_WS}) = '' THEN 'blank' WHEN starts_with(line, 'Time') THEN 'header'
+         WHEN starts_with(line, '#') THEN 'comment' ELSE 'data' END AS kind,
+    CASE WHEN trim(line, {_WS}) = '' OR starts_with(line, 'Time') OR starts_with(line, '#') THEN NULL
+         WHEN len(f) <> 20 THEN 'bad'
+         WHEN len(list_filter(f, lambda x: trim(x, {_WS}) <> '' AND NOT regexp_full_match(trim(x, {_WS}), {_NUM}))) > 0 THEN 'bad'
+    END AS reason
+  FROM x_f
+),
+text AS (
+  SELECT upload_id, sum(c) AS x_landed, count(*) AS x_distinct, count(*) FILTER (WHERE kind = 'data') AS x_data,
+    count(*) FILTER (WHERE reason = 'bad') AS x_quarantined
+  FROM x_kind GROUP BY 1
+),
+sup AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY uploaded_at DESC, upload_id DESC) > 1 AS superseded FROM uploads
+)
+SELECT u.upload_id, u.path, u.format,
+  CAST(coalesce(CASE WHEN u.format = 'text' THEN x.x_landed ELSE t.t_landed END, 0) AS BIGINT) AS n_landed,
+  CAST(coalesce(CASE WHEN u.format = 'text' THEN x.x_distinct ELSE t.t_distinct END, 0) AS BIGINT) AS n_distinct,
+  CAST(coalesce(CASE WHEN u.format = 'text' THEN x.x_data ELSE t.t_distinct END, 0) AS BIGINT) AS n_data,
+  CAST(coalesce(CASE WHEN u.format = 'text' THEN x.x_quarantined END, 0) AS BIGINT) AS n_quarantined,
+  u.superseded
+FROM sup u LEFT JOIN typed t USING (upload_id) LEFT JOIN text x USING (upload_id)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -340,4 +372,5 @@ def reference_sql() -> dict[str, str]:
         "humid_high_co_share": HUMID_HIGH_CO_SHARE_SQL,
         "max_divider_resistance_by_voltage": MAX_DIVIDER_RESISTANCE_BY_VOLTAGE_SQL,
         "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
+        "file_ingest_reconciliation": FILE_INGEST_RECONCILIATION_SQL,
     }
