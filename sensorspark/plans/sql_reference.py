@@ -340,6 +340,20 @@ SELECT u.upload_id, u.path, u.format,
 FROM sup u LEFT JOIN typed t USING (upload_id) LEFT JOIN text x USING (upload_id)"""
 
 
+HEATER_PHASE_MEDIAN_SQL = "WITH" + _SERIES + """
+SELECT device_id, median(heater_v_mean) AS median_heater_v FROM rebased_wide GROUP BY device_id"""
+
+CHANNEL_DROPOUT_SPANS_SQL = "WITH" + _SERIES + """,
+g AS (
+  SELECT device_id, sensor_id, t5, res_mean,
+    row_number() OVER (PARTITION BY device_id, sensor_id ORDER BY t5)
+      - row_number() OVER (PARTITION BY device_id, sensor_id, res_mean IS NULL ORDER BY t5) AS grp
+  FROM series
+)
+SELECT device_id, sensor_id, min(t5) AS first_t5, max(t5) AS last_t5, count(*) AS n_buckets
+FROM g WHERE res_mean IS NULL GROUP BY device_id, sensor_id, grp"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -373,4 +387,6 @@ def reference_sql() -> dict[str, str]:
         "max_divider_resistance_by_voltage": MAX_DIVIDER_RESISTANCE_BY_VOLTAGE_SQL,
         "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
         "file_ingest_reconciliation": FILE_INGEST_RECONCILIATION_SQL,
+        "heater_phase_median": HEATER_PHASE_MEDIAN_SQL,
+        "channel_dropout_spans": CHANNEL_DROPOUT_SPANS_SQL,
     }
