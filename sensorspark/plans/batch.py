@@ -22,7 +22,7 @@ from sensorspark.sources.sinks import Workspace
 REPORT_SCHEMA = "step int, stage string, table_name string, n_rows long, seconds double, location string"
 
 
-def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None = None, with_forest: bool = False) -> DataFrame:
+def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None = None, with_forest: bool = True) -> DataFrame:
     p = SensorPipeline(spark, data_dir, workspace)
     report = []
 
@@ -64,6 +64,8 @@ def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     step("diagnose", "acf_by_series", lambda: diagnosis.correlogram(p))
     step("diagnose", "significant_lags", lambda: diagnosis.lag_significance(p))
     step("diagnose", "adf_fixed_lag0", lambda: diagnostics.dickey_fuller(p.rebased_series(), ["device_id", "sensor_id"], "t5", "res_mean"))
+    step("diagnose", "stl_decomposition", lambda: diagnosis.decomposition(p))
+    step("diagnose", "stl_residual_diagnostics", lambda: diagnosis.residual_diagnostics(p))
     # backtest and report
     step("backtest", "supervised_table", lambda: forecasting.supervised_frame(p))
     lr = step("backtest", "linear_metrics", lambda: forecasting.linear_metrics(p))

@@ -328,7 +328,9 @@ def gru_run(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args):
     pred = predict_gru(seq.filter(F.col("split") == "test"), model)
     # One row of 14 means and scales per board.
     pred = pred.join(F.broadcast(target_scales(p)), "device_id")
-    unscale = lambda c: F.transform(c, lambda v, i: v * F.col("t_scale")[i] + F.col("t_mean")[i])
+    def unscale(c: str):
+        return F.transform(c, lambda v, i: v * F.col("t_scale")[i] + F.col("t_mean")[i])
+
     out = pred.select("device_id", "end_ts", unscale("y").alias("y"), unscale("yhat").alias("yhat"))
     return model, p.ws.materialize(f"gru_predictions_{length}", out)
 

@@ -7,7 +7,6 @@ names, R3..R14 hold the constants 3..14 and one R2 field is empty.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F

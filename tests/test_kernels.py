@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sensorspark.kernels.gru import Shapes, init_params
 from sensorspark.kernels.stl import default_spans, stl
