@@ -41,15 +41,21 @@ timed2 AS (
   FROM timed
 )"""
 
+def _exact_avg(x: str) -> str:
+    """Bucket mean summed exactly (DECIMAL), so the order in which parallel
+    threads add the rows cannot change its last bit."""
+    return f"CAST(avg(CAST((CASE WHEN isnan({x}) THEN NULL ELSE {x} END) AS DECIMAL(38, 12))) AS DOUBLE)"
+
+
 _WIDE_AGG = ",\n".join(
     [
-        "avg((CASE WHEN isnan(co_ppm) THEN NULL ELSE co_ppm END)) AS co_mean",
-        "avg((CASE WHEN isnan(humidity_rh) THEN NULL ELSE humidity_rh END)) AS rh_mean",
-        "avg((CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END)) AS temp_mean",
-        "avg((CASE WHEN isnan(flow_ml_min) THEN NULL ELSE flow_ml_min END)) AS flow_mean",
-        "avg((CASE WHEN isnan(heater_v) THEN NULL ELSE heater_v END)) AS heater_v_mean",
+        _exact_avg("co_ppm") + " AS co_mean",
+        _exact_avg("humidity_rh") + " AS rh_mean",
+        _exact_avg("temp_c") + " AS temp_mean",
+        _exact_avg("flow_ml_min") + " AS flow_mean",
+        _exact_avg("heater_v") + " AS heater_v_mean",
     ]
-    + [f"avg((CASE WHEN isnan(r{i}) THEN NULL ELSE r{i} END)) AS R{i}" for i in range(1, 15)]
+    + [_exact_avg(f"r{i}") + f" AS R{i}" for i in range(1, 15)]
 )
 
 _SERIES = _TIMED + f""",
@@ -354,6 +360,79 @@ SELECT device_id, sensor_id, min(t5) AS first_t5, max(t5) AS last_t5, count(*) A
 FROM g WHERE res_mean IS NULL GROUP BY device_id, sensor_id, grp"""
 
 
+_PRESENT = "list_filter([" + CHANNEL_LIST + "], lambda x: x IS NOT NULL)"
+
+_FEATURES = _SERIES + f""",
+med AS (SELECT device_id, median(heater_v_mean) AS m FROM rebased_wide GROUP BY device_id),
+feat AS (
+  SELECT w.*,
+    w.temp_mean - lag(w.temp_mean) OVER (PARTITION BY w.device_id ORDER BY w.timestamp_norm) AS temp_diff,
+    CASE WHEN w.heater_v_mean >= med.m THEN 'high' ELSE 'low' END AS heater_phase,
+    list_avg({_PRESENT}) AS r_mean14,
+    avg(w.co_mean) OVER (PARTITION BY w.device_id ORDER BY w.timestamp_norm ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS co_roll_25m,
+    list_stddev_samp({_PRESENT}) AS r_std14,
+    CAST(len({_PRESENT}) AS INTEGER) AS n_sensors
+  FROM rebased_wide w LEFT JOIN med ON w.device_id = med.device_id
+)"""
+
+FEATURE_TIMELINE_SQL = "WITH" + _FEATURES + "\nSELECT * FROM feat"
+
+OUTAGE_TICKS_SQL = "WITH" + _FEATURES + """
+SELECT device_id, timestamp_norm, t5, co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean FROM feat WHERE n_sensors = 0"""
+
+HEATER_PHASE_STATS_SQL = "WITH" + _FEATURES + """
+SELECT device_id, heater_phase, count(*) AS n_ticks, avg(r_mean14) AS r_mean14_avg FROM feat GROUP BY 1, 2"""
+
+REGULAR_GRID_TIMELINE_SQL = "WITH" + _SERIES + f""",
+b AS (SELECT device_id, min(t5) AS lo, max(t5) AS hi FROM rebased_wide GROUP BY device_id),
+g AS (SELECT device_id, unnest(generate_series(lo, hi, INTERVAL '5 minutes')) AS t5 FROM b)
+SELECT g.device_id, g.t5, w.device_id IS NOT NULL AS present,
+  w.co_mean, w.rh_mean, w.temp_mean, w.flow_mean, w.heater_v_mean, """ + ", ".join(f"w.R{i}" for i in range(1, 15)) + """
+FROM g LEFT JOIN rebased_wide w ON g.device_id = w.device_id AND g.t5 = w.t5"""
+
+_NEXT = ", ".join(f"lead(R{i}) OVER (PARTITION BY device_id ORDER BY timestamp_norm) AS next_R{i}" for i in range(1, 15))
+_MO_COLS = ["co_mean", "rh_mean", "temp_mean", "flow_mean", "heater_v_mean"] + [f"R{i}" for i in range(1, 15)] + [f"next_R{i}" for i in range(1, 15)]
+
+_MULTI = _SERIES + f""",
+mo_all AS (
+  SELECT device_id, timestamp_norm, co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, {CHANNEL_LIST}, {_NEXT}
+  FROM rebased_wide
+),
+mo AS (SELECT * FROM mo_all WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _MO_COLS) + """),
+mo_split AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp_norm) AS rn,
+    count(*) OVER (PARTITION BY device_id) AS n FROM mo
+),
+tsplit AS (
+  SELECT *, CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'train'
+                 WHEN rn <= floor(n * CAST(0.9 AS DOUBLE)) THEN 'val' ELSE 'test' END AS split,
+    rn - 1 - CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 0
+                  WHEN rn <= floor(n * CAST(0.9 AS DOUBLE)) THEN floor(n * CAST(0.7 AS DOUBLE))
+                  ELSE floor(n * CAST(0.9 AS DOUBLE)) END AS pos
+  FROM mo_split
+)"""
+
+MULTI_OUTPUT_TARGETS_SQL = "WITH" + _MULTI + "\nSELECT * FROM mo"
+
+TIMELINE_SPLIT_SQL = "WITH" + _MULTI + "\nSELECT device_id, timestamp_norm, split, CAST(pos AS BIGINT) AS pos FROM tsplit"
+
+SUPERVISED_TABLE_SQL = SPLIT_COUNTS_SQL.replace(
+    "SELECT device_id, sensor_id, split, count(*) AS n_rows FROM split GROUP BY ALL",
+    """SELECT device_id, sensor_id, timestamp_norm, t5, co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean,
+  l1 AS res_lag1, l2 AS res_lag2, l3 AS res_lag3, l6 AS res_lag6, l12 AS res_lag12, y_next, split FROM split""",
+)
+
+TRAIN_ZSCORE_STATS_SQL = SPLIT_COUNTS_SQL.replace(
+    "SELECT device_id, sensor_id, split, count(*) AS n_rows FROM split GROUP BY ALL",
+    """SELECT device_id, sensor_id, feature, count(*) AS n_train, avg(v) AS mean, stddev_samp(v) AS std
+FROM (UNPIVOT (SELECT device_id, sensor_id, co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean,
+                 l1 AS res_lag1, l2 AS res_lag2, l3 AS res_lag3, l6 AS res_lag6, l12 AS res_lag12 FROM split WHERE split = 'train')
+      ON co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean, res_lag1, res_lag2, res_lag3, res_lag6, res_lag12
+      INTO NAME feature VALUE v)
+GROUP BY device_id, sensor_id, feature""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -389,4 +468,12 @@ def reference_sql() -> dict[str, str]:
         "file_ingest_reconciliation": FILE_INGEST_RECONCILIATION_SQL,
         "heater_phase_median": HEATER_PHASE_MEDIAN_SQL,
         "channel_dropout_spans": CHANNEL_DROPOUT_SPANS_SQL,
+        "feature_timeline": FEATURE_TIMELINE_SQL,
+        "outage_ticks": OUTAGE_TICKS_SQL,
+        "heater_phase_stats": HEATER_PHASE_STATS_SQL,
+        "regular_grid_timeline": REGULAR_GRID_TIMELINE_SQL,
+        "multi_output_targets": MULTI_OUTPUT_TARGETS_SQL,
+        "timeline_split": TIMELINE_SPLIT_SQL,
+        "supervised_table": SUPERVISED_TABLE_SQL,
+        "train_zscore_stats": TRAIN_ZSCORE_STATS_SQL,
     }
