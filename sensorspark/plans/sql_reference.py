@@ -433,6 +433,160 @@ GROUP BY device_id, sensor_id, feature""",
 )
 
 
+_WINSOR = _SERIES + f""",
+clean AS (SELECT * FROM series WHERE {_CLEAN}),
+mv AS (UNPIVOT (SELECT co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean FROM clean) ON co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean INTO NAME measure VALUE v),
+rk AS (
+  SELECT measure, v, row_number() OVER (PARTITION BY measure ORDER BY v) AS rn, count(*) OVER (PARTITION BY measure) AS n
+  FROM mv WHERE v IS NOT NULL
+),
+bounds AS (
+  SELECT measure, max(v) FILTER (WHERE rn = (n + 99) // 100) AS lo, max(v) FILTER (WHERE rn = (99 * n + 99) // 100) AS hi
+  FROM rk GROUP BY measure
+),
+bw AS (SELECT """ + ", ".join(
+    f"max(lo) FILTER (WHERE measure = '{m}') AS {m}_lo, max(hi) FILTER (WHERE measure = '{m}') AS {m}_hi"
+    for m in ["co_mean", "rh_mean", "temp_mean", "flow_mean", "heater_v_mean", "res_mean"]
+) + """ FROM bounds),
+wins AS (
+  SELECT device_id, sensor_id, t5, """ + ", ".join(
+    f"CASE WHEN {m} < {m}_lo THEN {m}_lo WHEN {m} > {m}_hi THEN {m}_hi ELSE {m} END AS {m}"
+    for m in ["co_mean", "rh_mean", "temp_mean", "flow_mean", "heater_v_mean", "res_mean"]
+) + """, timestamp_norm
+  FROM clean, bw
+)"""
+
+WINSOR_BOUNDS_SQL = "WITH" + _WINSOR + "\nSELECT measure, lo, hi FROM bounds"
+
+WINSORIZE_BUCKETS_SQL = "WITH" + _WINSOR + "\nSELECT * FROM wins"
+
+HISTOGRAMS_SQL = "WITH" + _WINSOR + """,
+hv AS (UNPIVOT (SELECT co_mean, temp_mean, heater_v_mean FROM wins) ON co_mean, temp_mean, heater_v_mean INTO NAME measure VALUE value),
+rg AS (
+  SELECT measure,
+    CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+    CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM hv WHERE value IS NOT NULL GROUP BY measure
+),
+wd AS (SELECT measure, lo, (hi - lo) / 30 AS w FROM rg),
+asg AS (
+  SELECT hv.measure, CAST(len(list_filter(range(1, 30), lambda e: hv.value >= wd.lo + e * wd.w)) AS INTEGER) AS bin
+  FROM hv JOIN wd USING (measure) WHERE hv.value IS NOT NULL
+),
+cnt AS (SELECT measure, bin, count(*) AS c FROM asg GROUP BY ALL),
+grid AS (SELECT measure, lo, w, CAST(unnest(range(0, 30)) AS INTEGER) AS bin FROM wd)
+SELECT g.measure, g.bin, g.lo + g.bin * g.w AS lo, g.lo + (g.bin + 1) * g.w AS hi, CAST(coalesce(c.c, 0) AS BIGINT) AS count
+FROM grid g LEFT JOIN cnt c ON g.measure = c.measure AND g.bin = c.bin"""
+
+BOX_STATS_BY_SENSOR_SQL = "WITH" + _WINSOR + """,
+q AS (
+  SELECT device_id, sensor_id, count(*) AS n, quantile_cont(res_mean, 0.25) AS q1, quantile_cont(res_mean, 0.5) AS median,
+    quantile_cont(res_mean, 0.75) AS q3
+  FROM wins WHERE res_mean IS NOT NULL GROUP BY device_id, sensor_id
+)
+SELECT q.device_id, q.sensor_id, any_value(q.n) AS n, any_value(q.q1) AS q1, any_value(q.median) AS median, any_value(q.q3) AS q3,
+  min(w.res_mean) FILTER (WHERE w.res_mean >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+  max(w.res_mean) FILTER (WHERE w.res_mean <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi,
+  count(*) FILTER (WHERE w.res_mean < q.q1 - 1.5 * (q.q3 - q.q1) OR w.res_mean > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN wins w ON q.device_id = w.device_id AND q.sensor_id = w.sensor_id AND w.res_mean IS NOT NULL
+GROUP BY q.device_id, q.sensor_id"""
+
+
+def _corr(x: str, y: str, n: str, r: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xs, ys = f"CASE WHEN {both} THEN {x} END", f"CASE WHEN {both} THEN {y} END"
+    return (
+        f"count(*) FILTER (WHERE {both}) AS {n}, "
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({xs}) > 0 AND var_pop({ys}) > 0 THEN corr({xs}, {ys}) END AS {r}"
+    )
+
+
+RESISTANCE_RESPONSE_TO_CO_SQL = "WITH" + _WINSOR + f"""
+SELECT device_id, sensor_id, {_corr('res_mean', 'co_mean', 'n_co', 'corr_co')}, {_corr('res_mean', 'rh_mean', 'n_rh', 'corr_rh')}
+FROM wins GROUP BY device_id, sensor_id"""
+
+_SCALE_COLS = ["co_mean", "rh_mean", "temp_mean", "flow_mean", "heater_v_mean"] + [f"R{i}" for i in range(1, 15)] + [f"next_R{i}" for i in range(1, 15)]
+
+SCALE_SPLITS_SQL = "WITH" + _MULTI + """,
+u AS (UNPIVOT (SELECT device_id, """ + ", ".join(_SCALE_COLS) + """ FROM tsplit WHERE split = 'train')
+      ON """ + ", ".join(_SCALE_COLS) + """ INTO NAME col VALUE v)
+SELECT device_id, CASE WHEN starts_with(col, 'next_') THEN 'target' ELSE 'input' END AS role, col AS "column",
+  avg(v) AS mean, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+FROM u GROUP BY device_id, col"""
+
+_PERSIST = _MULTI + """,
+te AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS m FROM tsplit WHERE split = 'test'),
+sc AS (SELECT * FROM te WHERE pos >= 143 AND pos <= m - 2),
+pe AS (""" + " UNION ALL ".join(
+    f"SELECT device_id, timestamp_norm, 'R{i}' AS sensor_id, next_R{i} AS y, R{i} AS yhat FROM sc" for i in range(1, 15)
+) + """),
+pm AS (
+  SELECT device_id, sensor_id, count(*) AS n_rows, avg(abs(yhat - y)) AS mae, sqrt(avg((yhat - y) ^ 2)) AS rmse,
+    avg(abs(yhat - y) / greatest(abs(y), 1e-9)) AS mape,
+    1 - sum((y - yhat) ^ 2) / greatest(var_pop(y) * count(*), 1e-9) AS r2
+  FROM pe GROUP BY device_id, sensor_id
+)"""
+
+PERSISTENCE_CHANNEL_METRICS_SQL = "WITH" + _PERSIST + "\nSELECT * FROM pm"
+
+PERSISTENCE_BASELINE_RMSE_SQL = "WITH" + _PERSIST + "\nSELECT device_id, max(n_rows) AS n_rows, avg(rmse) AS rmse_mean FROM pm GROUP BY device_id"
+
+SEGMENT_MEAN_VS_CO_ROLL_SQL = "WITH" + _FEATURES + """,
+sg AS (
+  SELECT device_id, timestamp_norm, r_mean14, co_roll_25m,
+    row_number() OVER (PARTITION BY device_id ORDER BY timestamp_norm) - 1 AS pos
+  FROM feat WHERE r_mean14 IS NOT NULL AND co_roll_25m IS NOT NULL
+)
+SELECT device_id, CAST(pos AS BIGINT) AS pos, timestamp_norm, r_mean14, co_roll_25m FROM sg WHERE pos >= 2000 AND pos < 2600"""
+
+_FIELDS = ["time_s", "co_ppm", "humidity_rh", "temp_c", "flow_ml_min", "heater_v"] + [f"r{i}" for i in range(1, 15)]
+
+INGEST_CSV_TEXT_LOGS_SQL = f"""
+WITH d AS (SELECT DISTINCT upload_id, file, line_no, line, ingested_at FROM csv_lines),
+dl AS (
+  SELECT *, string_split(line, ',') AS f FROM d
+  WHERE trim(line, {_WS}) <> '' AND NOT starts_with(line, 'Time') AND NOT starts_with(line, '#')
+)
+SELECT u.device_id, dl.upload_id, dl.file, dl.line_no, dl.ingested_at, """ + ", ".join(
+    f"{_number(f'f[{i + 1}]')} AS {n}" for i, n in enumerate(_FIELDS)
+) + """
+FROM dl LEFT JOIN uploads u ON dl.upload_id = u.upload_id"""
+
+_ACF = _SERIES + """,
+av AS (SELECT device_id, sensor_id, t5, res_mean AS x FROM series WHERE res_mean IS NOT NULL AND NOT isnan(res_mean)),
+st AS (SELECT device_id, sensor_id, count(*) AS n, avg(x) AS m, max(x) = min(x) AS flat FROM av GROUP BY 1, 2),
+ev AS (
+  SELECT av.device_id, av.sensor_id, row_number() OVER (PARTITION BY av.device_id, av.sensor_id ORDER BY t5) AS rn, x - m AS e
+  FROM av JOIN st ON av.device_id = st.device_id AND av.sensor_id = st.sensor_id
+),
+den AS (SELECT device_id, sensor_id, sum(e * e) AS d FROM ev GROUP BY 1, 2),
+num AS (
+  SELECT a.device_id, a.sensor_id, a.rn - b.rn AS lag, sum(a.e * b.e) AS num
+  FROM ev a JOIN ev b ON a.device_id = b.device_id AND a.sensor_id = b.sensor_id AND a.rn - b.rn BETWEEN 1 AND 144
+  GROUP BY 1, 2, 3
+),
+ac AS (
+  SELECT num.device_id, num.sensor_id, num.lag, st.n, CASE WHEN st.flat THEN NULL ELSE num.num / den.d END AS acf
+  FROM num JOIN den ON num.device_id = den.device_id AND num.sensor_id = den.sensor_id
+  JOIN st ON num.device_id = st.device_id AND num.sensor_id = st.sensor_id
+),
+ci AS (
+  SELECT *, CASE WHEN acf IS NOT NULL THEN 1.959964 * sqrt((1 + 2 * coalesce(sum(acf * acf) OVER (
+    PARTITION BY device_id, sensor_id ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END AS half
+  FROM ac
+),
+acf_out AS (
+  SELECT device_id, sensor_id, CAST(lag AS INTEGER) AS lag, CAST(n AS BIGINT) AS n, acf, acf - half AS ci_lo, acf + half AS ci_hi FROM ci
+)"""
+
+ACF_BY_SERIES_SQL = "WITH" + _ACF + "\nSELECT * FROM acf_out"
+
+MEMORY_LENGTH_SQL = "WITH" + _ACF + """
+SELECT device_id, sensor_id, CAST(max(lag) FILTER (WHERE ci_lo > 0 OR ci_hi < 0) AS INTEGER) AS max_lag,
+  CAST(5 * max(lag) FILTER (WHERE ci_lo > 0 OR ci_hi < 0) AS INTEGER) AS memory_minutes
+FROM acf_out GROUP BY device_id, sensor_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -476,4 +630,16 @@ def reference_sql() -> dict[str, str]:
         "timeline_split": TIMELINE_SPLIT_SQL,
         "supervised_table": SUPERVISED_TABLE_SQL,
         "train_zscore_stats": TRAIN_ZSCORE_STATS_SQL,
+        "winsor_bounds": WINSOR_BOUNDS_SQL,
+        "winsorize_buckets": WINSORIZE_BUCKETS_SQL,
+        "histograms": HISTOGRAMS_SQL,
+        "box_stats_by_sensor": BOX_STATS_BY_SENSOR_SQL,
+        "resistance_response_to_co": RESISTANCE_RESPONSE_TO_CO_SQL,
+        "scale_splits": SCALE_SPLITS_SQL,
+        "persistence_channel_metrics": PERSISTENCE_CHANNEL_METRICS_SQL,
+        "persistence_baseline_rmse": PERSISTENCE_BASELINE_RMSE_SQL,
+        "segment_mean_vs_co_roll": SEGMENT_MEAN_VS_CO_ROLL_SQL,
+        "ingest_csv_text_logs": INGEST_CSV_TEXT_LOGS_SQL,
+        "acf_by_series": ACF_BY_SERIES_SQL,
+        "memory_length": MEMORY_LENGTH_SQL,
     }
