@@ -587,6 +587,67 @@ SELECT device_id, sensor_id, CAST(max(lag) FILTER (WHERE ci_lo > 0 OR ci_hi < 0)
 FROM acf_out GROUP BY device_id, sensor_id"""
 
 
+_FIRST_ARRIVED = """
+fa AS (
+  SELECT * EXCLUDE (k) FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY file, line_no ORDER BY ingested_at, upload_id) AS k FROM readings r
+  ) WHERE k = 1
+)"""
+
+STREAM_CONDITION_COUNTS_SQL = "WITH" + _FIRST_ARRIVED + """
+SELECT device_id, count(*) AS n_rows,
+  count(*) FILTER (WHERE (CASE WHEN isnan(co_ppm) THEN NULL ELSE co_ppm END) > 10
+                     AND (CASE WHEN isnan(humidity_rh) THEN NULL ELSE humidity_rh END) < 30) AS n_match,
+  100.0 * count(*) FILTER (WHERE (CASE WHEN isnan(co_ppm) THEN NULL ELSE co_ppm END) > 10
+                     AND (CASE WHEN isnan(humidity_rh) THEN NULL ELSE humidity_rh END) < 30) / count(*) AS pct
+FROM fa GROUP BY device_id"""
+
+_STREAM_SERIES = "WITH" + _FIRST_ARRIVED + f""",
+ft AS (
+  SELECT *, try_strptime(nullif(regexp_extract(file, '(\\d{{8}}_\\d{{6}})', 1), ''), '%Y%m%d_%H%M%S') AS start_ts FROM fa
+),
+ft2 AS (
+  SELECT *, CASE WHEN time_s IS NULL OR isnan(time_s) THEN NULL
+                 ELSE start_ts + to_milliseconds(CAST(trunc(time_s * 1000) AS BIGINT)) END AS timestamp_raw
+  FROM ft
+),
+ontime AS (
+  SELECT * FROM ft2 WHERE timestamp_raw IS NOT NULL
+    AND ingested_at <= time_bucket(INTERVAL '5 minutes', timestamp_raw, TIMESTAMP '1970-01-01') + INTERVAL '5 minutes' + INTERVAL '48 hours'
+),
+sw AS (
+  SELECT device_id, time_bucket(INTERVAL '5 minutes', timestamp_raw, TIMESTAMP '1970-01-01') AS t5, {_WIDE_AGG}
+  FROM ontime GROUP BY ALL
+),
+sl AS (
+  SELECT w.device_id, ch.sensor_id, w.t5, w.co_mean, w.rh_mean, w.temp_mean, w.flow_mean, w.heater_v_mean,
+    CASE ch.sensor_id """ + " ".join(f"WHEN 'R{i}' THEN w.R{i}" for i in range(1, 15)) + """ END AS res_mean
+  FROM sw w, (SELECT unnest([""" + ", ".join(f"'R{i}'" for i in range(1, 15)) + """]) AS sensor_id) ch
+)"""
+
+STREAM_RESAMPLE_5MIN_SQL = _STREAM_SERIES + "\nSELECT * FROM sl"
+
+STREAM_QUALITY_ALERTS_SQL = _STREAM_SERIES + f"""
+SELECT device_id, sensor_id, t5, coalesce(rh_mean < 0 OR rh_mean > 100, false) AS rh_bad, coalesce(co_mean < 0, false) AS co_bad,
+  coalesce(heater_v_mean <= 0 OR heater_v_mean > 1.2, false) AS heater_bad, coalesce(res_mean <= 0, false) AS res_bad
+FROM sl WHERE {_INVALID}"""
+
+INTERPOLATE_MEAN_SERIES_SQL = "WITH" + _FEATURES + """,
+fm AS (SELECT device_id, timestamp_norm, r_mean14, epoch_us(timestamp_norm) / 1e6 AS t FROM feat),
+nb AS (
+  SELECT *,
+    last_value(r_mean14 IGNORE NULLS) OVER (PARTITION BY device_id ORDER BY timestamp_norm ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    last_value(CASE WHEN r_mean14 IS NOT NULL THEN t END IGNORE NULLS) OVER (PARTITION BY device_id ORDER BY timestamp_norm ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pt,
+    first_value(r_mean14 IGNORE NULLS) OVER (PARTITION BY device_id ORDER BY timestamp_norm ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv,
+    first_value(CASE WHEN r_mean14 IS NOT NULL THEN t END IGNORE NULLS) OVER (PARTITION BY device_id ORDER BY timestamp_norm ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nt
+  FROM fm
+)
+SELECT device_id, timestamp_norm, r_mean14,
+  CASE WHEN r_mean14 IS NOT NULL THEN r_mean14 WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+       ELSE pv + (nv - pv) * (t - pt) / (nt - pt) END AS r_mean14_filled
+FROM nb"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -642,4 +703,10 @@ def reference_sql() -> dict[str, str]:
         "ingest_csv_text_logs": INGEST_CSV_TEXT_LOGS_SQL,
         "acf_by_series": ACF_BY_SERIES_SQL,
         "memory_length": MEMORY_LENGTH_SQL,
+        "stream_parse_text_logs": INGEST_CSV_TEXT_LOGS_SQL,
+        "upsert_current_readings": CURRENT_READINGS_SQL,
+        "stream_condition_counts": STREAM_CONDITION_COUNTS_SQL,
+        "stream_resample_5min": STREAM_RESAMPLE_5MIN_SQL,
+        "stream_quality_alerts": STREAM_QUALITY_ALERTS_SQL,
+        "interpolate_mean_series": INTERPOLATE_MEAN_SERIES_SQL,
     }
