@@ -648,6 +648,12 @@ SELECT device_id, timestamp_norm, r_mean14,
 FROM nb"""
 
 
+WRITE_PARTITIONED_SERIES_SQL = "WITH" + _SERIES + """
+SELECT device_id, CAST(t5 AS DATE) AS day, sensor_id, t5, co_mean, rh_mean, temp_mean, flow_mean, heater_v_mean, res_mean,
+  timestamp_norm
+FROM series"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -709,4 +715,5 @@ def reference_sql() -> dict[str, str]:
         "stream_resample_5min": STREAM_RESAMPLE_5MIN_SQL,
         "stream_quality_alerts": STREAM_QUALITY_ALERTS_SQL,
         "interpolate_mean_series": INTERPOLATE_MEAN_SERIES_SQL,
+        "write_partitioned_series": WRITE_PARTITIONED_SERIES_SQL,
     }
