@@ -140,3 +140,43 @@ def test_forest_backtest_beats_the_mean_on_held_out_rows(spark, scratch_dir):
     assert pred.count() == 80
     m = metrics.regression_metrics(pred, keys, "y", "yhat").collect()
     assert all(r.r2 > 0.9 for r in m)
+
+
+def test_durbin_levinson_matches_direct_yule_walker_solves():
+    from sensorspark.kernels.correlogram import durbin_levinson
+
+    rng = np.random.default_rng(12)
+    x = np.zeros(800)
+    for i in range(2, 800):
+        x[i] = 0.5 * x[i - 1] - 0.3 * x[i - 2] + rng.standard_normal()
+    e = x - x.mean()
+    r = np.array([np.sum(e[k:] * e[: len(e) - k]) / np.sum(e * e) for k in range(0, 21)])
+    got = durbin_levinson(r[1:])
+    for k in range(1, 21):
+        toeplitz = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
+        phi = np.linalg.solve(toeplitz, r[1 : k + 1])
+        assert got[k - 1] == pytest.approx(phi[-1], abs=1e-10)
+
+
+def test_linear_backtest_matches_numpy_least_squares(spark, data_root):
+    from sensorspark.plans import forecasting
+    from sensorspark.plans.pipeline import SensorPipeline
+    from sensorspark.schema import MODEL_FEATURES
+
+    p = SensorPipeline(spark, f"{data_root}/sf0.01")
+    sup = forecasting.supervised_frame(p).toPandas()
+    pred = forecasting.linear_scored(p).toPandas()
+    checked = 0
+    for (dev, sen), g in sup.groupby(["device_id", "sensor_id"]):
+        train, test = g[g.split == "train"], g[g.split == "test"].sort_values("timestamp_norm")
+        if len(train) < 12 or len(test) == 0:
+            continue
+        xtr = np.column_stack([np.ones(len(train)), train[MODEL_FEATURES].to_numpy()])
+        if np.linalg.matrix_rank(xtr) < xtr.shape[1]:
+            continue
+        beta = np.linalg.lstsq(xtr, train["y_next"].to_numpy(), rcond=None)[0]
+        want = np.column_stack([np.ones(len(test)), test[MODEL_FEATURES].to_numpy()]) @ beta
+        got = pred[(pred.device_id == dev) & (pred.sensor_id == sen)].sort_values("timestamp_norm")["yhat"].to_numpy()
+        assert np.allclose(got, want, rtol=1e-6, atol=1e-6)
+        checked += 1
+    assert checked > 0
