@@ -21,13 +21,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     rules = quality.learned_rules(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.add_statistics(docs).filter(rules.score() >= 0.3).select(*docs.columns)
+    return quality.add_statistics(docs).filter(rules.score() >= quality.ACCEPT).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject."""
     chain = toxicity.learned_chain(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.score_toxicity(docs, chain).filter("toxic < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(docs, chain).filter(F.col("toxic") < toxicity.REJECT).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

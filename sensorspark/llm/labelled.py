@@ -28,7 +28,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 15) -> tuple[np.ndarray, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 15) -> tuple[np.ndarray, float]:
     """Weights and intercept of a ridge logistic regression (Newton steps)."""
     x = np.column_stack([x, np.ones(len(x))])
     penalty = np.full(x.shape[1], ridge)

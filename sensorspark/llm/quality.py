@@ -29,6 +29,9 @@ STATISTICS = (
     "distinct_words", "repeated_next_words", "words_with_marks", "words_upper",
 )
 
+#: From this score on a document counts as good.
+ACCEPT = 0.3
+
 #: A condition: statistic, whether its value is above the bound, and the bound.
 Condition = tuple[str, bool, float]
 
@@ -152,8 +155,8 @@ def learned_rules(documents: DataFrame, labels: DataFrame, per_class: int = 4000
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every whole text of ``documents``: ``doc_id, held_out, score,
-    predicted``. ``predicted`` is 1 from a score of 0.3 on."""
+    predicted``. ``predicted`` is 1 from a score of ``ACCEPT`` on."""
     documents, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
     rules = learned_rules(documents, labels)
     scored = add_statistics(documents.select("doc_id", "text")).select("doc_id", held_out().alias("held_out"), rules.score().alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))

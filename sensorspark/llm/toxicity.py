@@ -28,6 +28,8 @@ from sensorspark.sources.tables import table_path
 BEGINNINGS = (4, 5, 6, 7, 8, 0)
 #: The categories in the order of the chain.
 CATEGORIES = ("toxic", "severe")
+#: From this probability on a document counts as toxic.
+REJECT = 0.3
 
 
 def _terms(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +158,7 @@ def learned_chain(documents: DataFrame, labels: DataFrame, per_class: int = 3000
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every whole text of ``documents``: ``doc_id, held_out,
     score, predicted`` and the probability ``severe``. ``predicted`` is 1 from
-    a score of 0.5 on."""
+    a score of ``REJECT`` on."""
     documents, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
     scored = score_toxicity(documents.select("doc_id", "text"), learned_chain(documents, labels))
-    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).cast("int").alias("predicted"), "severe")
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxic").alias("score"), (F.col("toxic") >= REJECT).cast("int").alias("predicted"), "severe")
