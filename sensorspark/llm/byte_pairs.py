@@ -45,39 +45,56 @@ def _row(**values: object) -> pa.RecordBatch:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Word numbers as three byte planes; the upper ones are mostly zero."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return zlib.compress(np.ascontiguousarray(planes.T).tobytes(), 1)
+    """Compresses numbers of which most are small: one byte up to 191, and
+    three more in separate planes for larger ones."""
+    n = numbers.astype(np.uint32)
+    large = n >= 192
+    rest = n[large] - np.uint32(192)
+    first = n.astype(np.uint8)
+    first[large] = 192 + rest % 64
+    planes = (rest // 64).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+    return zlib.compress(first.tobytes() + planes.T.tobytes(), 1)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+def _unpack(data: bytes, count: int) -> np.ndarray:
+    raw = np.frombuffer(zlib.decompress(data), np.uint8)
+    n = raw[:count].astype(np.int64)
+    planes = raw[count:].reshape(3, -1).astype(np.int64)
+    n[n >= 192] += 64 * (planes[0] | planes[1] << 8 | planes[2] << 16)
+    return n
 
 
 def _cut(block_bytes: int, tasks: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of word numbers per run of texts, and rows of distinct words per
-    block and task in charge."""
-
-    def words_of(words: WordNumbers, block: int) -> Iterator[pa.RecordBatch]:
+    block and task in charge. The most frequent words have the lowest numbers."""
+
+    def block_rows(block: int, words: WordNumbers, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        often = sum((np.bincount(numbers, minlength=len(words)) for _, _, numbers in held), np.zeros(len(words), np.int64))
+        order = np.argsort(-often, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        for part, (doc_ids, counts, numbers) in enumerate(held):
+            yield _row(task=-1 - block, block=block, part=part, doc_ids=doc_ids, counts=counts.tobytes(), numbers=_pack(rank[numbers]))
         texts = words.since(0)
+        texts = [texts[i] for i in order]
         task = np.fromiter((zlib.crc32(w.encode()) % tasks for w in texts), np.int64, len(texts))
-        order = np.argsort(task, kind="stable")
-        cuts = np.flatnonzero(np.diff(task[order])) + 1
-        for numbers in np.split(order, cuts) if len(texts) else ():
-            yield _row(task=int(task[numbers[0]]), block=block, part=-1, numbers=_pack(numbers), words=[texts[i] for i in numbers])
+        by_task = np.argsort(task, kind="stable")
+        for numbers in np.split(by_task, np.flatnonzero(np.diff(task[by_task])) + 1) if len(texts) else ():
+            steps = _pack(np.diff(numbers, prepend=0))
+            yield _row(task=int(task[numbers[0]]), block=block, part=-1, numbers=steps, words=[texts[i] for i in numbers])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, part, size, words = TaskContext.get().partitionId() << 32, 0, 0, WordNumbers()
+        block, size, words, held = TaskContext.get().partitionId() << 32, 0, WordNumbers(), []
         for piece in slices(batches, "text"):
             texts = [t or "" for t in piece.column("text").to_pylist()]
             numbers, counts = words.of(texts)
-            yield _row(task=-1 - block, block=block, part=part, doc_ids=piece.column("doc_id").to_pylist(), counts=counts.tobytes(), numbers=_pack(numbers))
-            part, size = part + 1, size + sum(map(len, texts))
+            held.append((piece.column("doc_id").to_pylist(), counts, numbers))
+            size += sum(map(len, texts))
             if size >= block_bytes:
-                yield from words_of(words, block)
-                block, part, size, words = block + 1, 0, 0, WordNumbers()
-        yield from words_of(words, block)
+                yield from block_rows(block, words, held)
+                block, size, words, held = block + 1, 0, WordNumbers(), []
+        if held:
+            yield from block_rows(block, words, held)
 
     return cut
 
@@ -97,11 +114,11 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
                 new = [w for w in words if w not in known]
                 known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in to_ids(new))))
                 ids = [known[w] for w in words]
-                lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 row = batch.slice(i, 1)
                 yield _row(
                     task=0, block=row.column("block")[0].as_py(), part=-1, numbers=row.column("numbers")[0].as_py(),
-                    counts=_pack(lengths), ids=_pack(np.frombuffer(b"".join(ids), "<u4")),
+                    counts=lengths.astype("<u4").tobytes(), ids=zlib.compress(b"".join(ids), 1),
                 )
 
     return encode
@@ -110,14 +127,16 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
 def _assemble(block: pa.Table) -> Iterator[pa.RecordBatch]:
     """The ids of each text of a block, from the ids of its words."""
     rows = block.select(["part", "doc_ids", "counts", "numbers", "ids"]).to_pylist()
-    words = [(_unpack(r["numbers"]), _unpack(r["counts"]), _unpack(r["ids"])) for r in rows if r["part"] < 0]
-    numbers, lengths, pool = (np.concatenate([w[i] for w in words]).astype(np.int64) for i in range(3))
-    pool = pool.astype("<u4")
+    words = [(np.frombuffer(r["counts"], "<u4").astype(np.int64), r) for r in rows if r["part"] < 0]
+    numbers = np.concatenate([np.cumsum(_unpack(r["numbers"], len(n))) for n, r in words])
+    lengths = np.concatenate([n for n, _ in words])
+    pool = np.concatenate([np.frombuffer(zlib.decompress(r["ids"]), "<u4") for _, r in words])
     starts_of, lengths_of = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
     starts_of[numbers], lengths_of[numbers] = np.cumsum(lengths) - lengths, lengths
     for r in rows:
         if r["part"] >= 0:
-            at, counts = _unpack(r["numbers"]), np.frombuffer(r["counts"], np.int64)
+            counts = np.frombuffer(r["counts"], np.int64)
+            at = _unpack(r["numbers"], int(counts.sum()))
             ids = gather(pool, starts_of[at], lengths_of[at])
             ends = np.concatenate([[0], np.cumsum(lengths_of[at])])[np.concatenate([[0], np.cumsum(counts)])]
             values = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
