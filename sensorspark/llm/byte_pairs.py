@@ -33,11 +33,11 @@ _MOVED = pa.schema(
         ("doc_ids", pa.list_(pa.int64())),
         ("counts", pa.binary()),
         ("numbers", pa.binary()),
-        ("words", pa.list_(pa.string())),
+        ("words", pa.binary()),
         ("ids", pa.binary()),
     ]
 )
-_MOVED_SQL = "task long, block long, part int, doc_ids array<long>, counts binary, numbers binary, words array<string>, ids binary"
+_MOVED_SQL = "task long, block long, part int, doc_ids array<long>, counts binary, numbers binary, words binary, ids binary"
 
 
 def _row(**values: object) -> pa.RecordBatch:
@@ -56,6 +56,11 @@ def _pack(numbers: np.ndarray) -> bytes:
     return zlib.compress(first.tobytes() + planes.T.tobytes(), 1)
 
 
+def _join(words: list[str]) -> bytes:
+    """Compresses words, separated by a byte that UTF-8 never uses."""
+    return zlib.compress(b"\xff".join(w.encode() for w in words), 1)
+
+
 def _unpack(data: bytes, count: int) -> np.ndarray:
     raw = np.frombuffer(zlib.decompress(data), np.uint8)
     n = raw[:count].astype(np.int64)
@@ -81,7 +86,7 @@ def _cut(block_bytes: int, tasks: int) -> Callable[[Iterable[pa.RecordBatch]], I
         by_task = np.argsort(task, kind="stable")
         for numbers in np.split(by_task, np.flatnonzero(np.diff(task[by_task])) + 1) if len(texts) else ():
             steps = _pack(np.diff(numbers, prepend=0))
-            yield _row(task=int(task[numbers[0]]), block=block, part=-1, numbers=steps, words=[texts[i] for i in numbers])
+            yield _row(task=int(task[numbers[0]]), block=block, part=-1, numbers=steps, words=_join([texts[i] for i in numbers]))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, words, held = TaskContext.get().partitionId() << 32, 0, WordNumbers(), []
@@ -105,10 +110,11 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, known = load(), {}
         for batch in batches:
-            for i, words in enumerate(batch.column("words").to_pylist()):
-                if words is None:
+            for i, joined in enumerate(batch.column("words").to_pylist()):
+                if joined is None:
                     yield batch.slice(i, 1)
                     continue
+                words = [w.decode() for w in zlib.decompress(joined).split(b"\xff")]
                 if len(known) > keep:
                     known = {}
                 new = [w for w in words if w not in known]
@@ -118,7 +124,7 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
                 row = batch.slice(i, 1)
                 yield _row(
                     task=0, block=row.column("block")[0].as_py(), part=-1, numbers=row.column("numbers")[0].as_py(),
-                    counts=lengths.astype("<u4").tobytes(), ids=zlib.compress(b"".join(ids), 1),
+                    counts=zlib.compress(lengths.astype("<u4").tobytes(), 1), ids=zlib.compress(b"".join(ids), 1),
                 )
 
     return encode
@@ -127,7 +133,7 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
 def _assemble(block: pa.Table) -> Iterator[pa.RecordBatch]:
     """The ids of each text of a block, from the ids of its words."""
     rows = block.select(["part", "doc_ids", "counts", "numbers", "ids"]).to_pylist()
-    words = [(np.frombuffer(r["counts"], "<u4").astype(np.int64), r) for r in rows if r["part"] < 0]
+    words = [(np.frombuffer(zlib.decompress(r["counts"]), "<u4").astype(np.int64), r) for r in rows if r["part"] < 0]
     numbers = np.concatenate([np.cumsum(_unpack(r["numbers"], len(n))) for n, r in words])
     lengths = np.concatenate([n for n, _ in words])
     pool = np.concatenate([np.frombuffer(zlib.decompress(r["ids"]), "<u4") for _, r in words])
