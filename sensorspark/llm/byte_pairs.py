@@ -56,9 +56,19 @@ def _pack(numbers: np.ndarray) -> bytes:
     return zlib.compress(first.tobytes() + planes.T.tobytes(), 1)
 
 
+def _planes(values: bytes) -> bytes:
+    """Compresses 32-bit integers byte by byte: all lowest bytes first."""
+    return zlib.compress(np.frombuffer(values, np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _whole(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _join(words: list[str]) -> bytes:
     """Compresses words, separated by a byte that UTF-8 never uses."""
-    return zlib.compress(b"\xff".join(w.encode() for w in words), 1)
+    return zlib.compress(b"\xff".join(w.encode() for w in words))
 
 
 def _unpack(data: bytes, count: int) -> np.ndarray:
@@ -124,7 +134,7 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
                 row = batch.slice(i, 1)
                 yield _row(
                     task=0, block=row.column("block")[0].as_py(), part=-1, numbers=row.column("numbers")[0].as_py(),
-                    counts=zlib.compress(lengths.astype("<u4").tobytes(), 1), ids=zlib.compress(b"".join(ids), 1),
+                    counts=_planes(lengths.astype("<u4").tobytes()), ids=_planes(b"".join(ids)),
                 )
 
     return encode
@@ -133,10 +143,10 @@ def _encode(load: Callable[[], vocabularies.Encode], keep: int = 300_000) -> Cal
 def _assemble(block: pa.Table) -> Iterator[pa.RecordBatch]:
     """The ids of each text of a block, from the ids of its words."""
     rows = block.select(["part", "doc_ids", "counts", "numbers", "ids"]).to_pylist()
-    words = [(np.frombuffer(zlib.decompress(r["counts"]), "<u4").astype(np.int64), r) for r in rows if r["part"] < 0]
+    words = [(_whole(r["counts"]).astype(np.int64), r) for r in rows if r["part"] < 0]
     numbers = np.concatenate([np.cumsum(_unpack(r["numbers"], len(n))) for n, r in words])
     lengths = np.concatenate([n for n, _ in words])
-    pool = np.concatenate([np.frombuffer(zlib.decompress(r["ids"]), "<u4") for _, r in words])
+    pool = np.concatenate([_whole(r["ids"]) for _, r in words])
     starts_of, lengths_of = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
     starts_of[numbers], lengths_of[numbers] = np.cumsum(lengths) - lengths, lengths
     for r in rows:
