@@ -27,8 +27,8 @@ def stream_parse_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text log lines parsed continuously into typed rows, exactly once."""
     p = SensorPipeline(spark, data_dir)
     target, ck = p.ws.path("stream_text_readings"), p.ws.path("stream_text_readings_checkpoint")
-    ls.parse_text_stream(spark, table_path(data_dir, "csv_lines"), p.uploads, target, ck)
-    return spark.read.parquet(target).select(*READING_COLUMNS)
+    ls.parse_text_stream(spark, table_path(data_dir, "csv_lines"), table_path(data_dir, "uploads"), target, ck)
+    return ls.read_typed_rows(spark, target)
 
 
 def upsert_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Streaming landing jobs.
 
-* ``parse_text_stream``  text lines -> typed rows (file sink, exactly once)
+* ``parse_text_stream``  text lines -> typed rows, each line once
 * ``upsert_current``     merges each newer upload of a file into a table
                          partitioned by file, replacing the file's rows
 * ``resample_stream``    5-minute means with a 48-hour lateness limit, kept
                          as per-batch partial sums; alerts for closed
                          buckets that break a validity rule
 * ``condition_stream``   running per-board counts of the CO/humidity rule
+
+All but the upsert count each line once, however late or often it lands. They
+keep the line ranges that earlier batches delivered, one row per stretch of
+lines, beside their output. Every batch writes to partitions of its own, so a
+batch that is repeated after a failure replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -15,13 +20,13 @@ import datetime
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorspark.functions.columns import event_time, nan_to_null, run_start
 from sensorspark.functions.rules import invalid_flags, is_invalid
 from sensorspark.operators.analytics import high_co_low_humidity
-from sensorspark.schema import CHANNEL_RAW, CHANNELS, CONTEXT_MEANS, CONTEXT_RAW, READING_COLUMNS, RESAMPLED_COLUMNS
+from sensorspark.schema import CHANNEL_RAW, CHANNELS, CONTEXT_MEANS, CONTEXT_RAW, LINE_FIELDS, READING_COLUMNS, RESAMPLED_COLUMNS
 from sensorspark.sources.sinks import overwrite_partitions
 from sensorspark.sources.text_logs import classify_lines, parse_fields
 
@@ -48,6 +53,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _held(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``; empty when nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+LINES_PER_BLOCK = 10_000
+
+
+def first_arrivals(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int, owner: str = "file") -> DataFrame:
+    """The batch's rows whose (``owner``, line_no) no earlier batch delivered,
+    each line once, as its first arrival.
+
+    Ranges of delivered lines are held per owner and block of lines, so a long
+    file is spread over many tasks and the record grows with the blocks, not
+    with the lines.
+    """
+    kind = batch.schema[owner].dataType.simpleString()
+    schema = f"{owner} {kind}, block long, line_from long, line_to long, batch_id int"
+    seen = _held(spark, seen_path, schema).filter(F.col("batch_id") < batch_id)
+    seen = seen.select(F.col(owner).alias("_o"), F.col("block").alias("_b"), "line_from", "line_to")
+    rows = batch.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    known = (F.col(owner) == F.col("_o")) & (F.col("block") == F.col("_b")) & F.col("line_no").between(F.col("line_from"), F.col("line_to"))
+    order = Window.partitionBy(owner, "block", "line_no").orderBy("ingested_at", "upload_id")
+    return rows.join(seen, known, "left_anti").withColumn("_n", F.row_number().over(order)).filter("_n = 1").drop("_n")
+
+
+def record_lines(fresh: DataFrame, seen_path: str, batch_id: int, owner: str = "file") -> None:
+    """Adds the lines of ``fresh`` (from ``first_arrivals``) to the record."""
+    stretch = F.col("line_no") - F.row_number().over(Window.partitionBy(owner, "block").orderBy("line_no"))
+    ranges = fresh.select(owner, "block", "line_no", stretch.alias("_s")).groupBy(owner, "block", "_s").agg(
+        F.min("line_no").alias("line_from"), F.max("line_no").alias("line_to")
+    )
+    overwrite_partitions(ranges.drop("_s").withColumn("batch_id", F.lit(batch_id)), seen_path, ["batch_id"])
+
+
 def _run(writer, once: bool = True):
     q = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
@@ -60,29 +100,38 @@ def _run(writer, once: bool = True):
 def parse_text_stream(
     spark: SparkSession,
     lines_path: str,
-    uploads: DataFrame,
+    uploads_path: str,
     target: str,
     checkpoint: str,
-    dedup_delay: str = "1 day",
     max_files: int | None = None,
     once: bool = True,
 ):
-    """Parses newly landed text lines into typed rows appended to ``target``.
+    """Parses newly landed text lines into typed rows added to ``target``.
 
-    Copies of a line share (upload_id, line_no, ingested_at); de-duplicating
-    on all three under a watermark on ``ingested_at`` keeps only recent keys
-    in state. The file sink commits each batch exactly once, and the
-    checkpoint holds source offsets and de-duplication state.
+    Each (upload_id, line_no) adds one row. The manifest at ``uploads_path`` is
+    read again for every batch, so uploads that land while the stream runs find
+    their board. Read the table with ``read_typed_rows``.
     """
+    seen = f"{target}_lines"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(spark, batch, seen, batch_id, "upload_id").persist()
+        try:
+            typed = parse_fields(classify_lines(fresh).filter(F.col("kind") == "data"))
+            boards = spark.read.parquet(uploads_path).select("upload_id", "device_id")
+            rows = typed.join(boards, "upload_id", "left").select(*READING_COLUMNS)
+            overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+            record_lines(fresh, seen, batch_id, "upload_id")
+        finally:
+            fresh.unpersist()
+
     s = stream_source(spark, lines_path, max_files)
-    # Watermarks need a zoned timestamp; the cast only orders arrivals.
-    s = s.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-    s = s.withWatermark("_arrived", dedup_delay).dropDuplicates(["upload_id", "line_no", "_arrived"])
-    typed = parse_fields(classify_lines(s).filter(F.col("kind") == "data"))
-    typed = typed.join(uploads.select("upload_id", "device_id"), "upload_id", "left")
-    out = typed.select(*READING_COLUMNS)
-    w = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(w, once)
+    return _run(s.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once)
+
+
+def read_typed_rows(spark: SparkSession, target: str) -> DataFrame:
+    ids = "device_id long, upload_id long, file string, line_no long, ingested_at timestamp_ntz, "
+    return _held(spark, target, ids + ", ".join(f"{c} double" for c in LINE_FIELDS)).select(*READING_COLUMNS)
 
 
 # upsert of current readings ---------------------------------------------------------
@@ -149,6 +198,21 @@ class ResampleStreamPaths:
     alerts: str
     checkpoint: str
 
+    @property
+    def lines(self) -> str:
+        """Record of the lines delivered so far."""
+        return f"{self.partials}_lines"
+
+
+ALERT_SCHEMA = (
+    "device_id long, sensor_id string, t5 timestamp_ntz, rh_bad boolean, co_bad boolean, "
+    "heater_bad boolean, res_bad boolean, batch_id int"
+)
+LATE_SCHEMA = "device_id long, n_late long, batch_id int"
+PARTIAL_SCHEMA = "device_id long, t5 timestamp_ntz, n long, " + ", ".join(
+    f"{m}__c long, {m}__s double" for m in CONTEXT_MEANS + CHANNELS
+)
+
 
 def _bucket_partials(rows: DataFrame) -> DataFrame:
     """Per (board, bucket): row count and per-measure value counts and sums."""
@@ -161,7 +225,7 @@ def _bucket_partials(rows: DataFrame) -> DataFrame:
 
 def final_buckets(spark: SparkSession, partials_path: str) -> DataFrame:
     """5-minute means per board, channel and bucket from all partial sums."""
-    p = spark.read.parquet(partials_path)
+    p = _held(spark, partials_path, PARTIAL_SCHEMA)
     names = CONTEXT_MEANS + CHANNELS
     aggs = [F.try_divide(F.sum(f"{n}__s"), F.sum(f"{n}__c").cast("double")).alias(n) for n in names]
     wide = p.groupBy("device_id", "t5").agg(*aggs)
@@ -179,15 +243,16 @@ def resample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
     to their batch partition (a replayed batch overwrites its own output),
     then buckets closed by the batch's arrival clock (bucket end + lateness
     before the newest arrival) get their alert, once."""
-    # The batch feeds three outputs; persisting it keeps the source read and
-    # the de-duplication state update to one evaluation per batch.
-    b = batch.select("device_id", "t5", "ingested_at", "_late", *CONTEXT_RAW, *CHANNEL_RAW).persist()
+    # Persisted, as the fresh rows feed three outputs.
+    b = first_arrivals(spark, batch, paths.lines, batch_id)
+    b = b.select("device_id", "file", "block", "line_no", "t5", "_late", *CONTEXT_RAW, *CHANNEL_RAW).persist()
     try:
         accepted = b.filter(~F.col("_late"))
         overwrite_partitions(_bucket_partials(accepted).withColumn("batch_id", F.lit(batch_id)), paths.partials, ["batch_id"])
         late = b.filter(F.col("_late")).groupBy("device_id").agg(F.count(F.lit(1)).alias("n_late"))
         overwrite_partitions(late.withColumn("batch_id", F.lit(batch_id)), paths.late, ["batch_id"])
-        clock = b.agg(F.max("ingested_at")).first()[0]
+        record_lines(b, paths.lines, batch_id)
+        clock = batch.agg(F.max("ingested_at")).first()[0]
     finally:
         b.unpersist()
     if clock is not None:
@@ -197,16 +262,13 @@ def resample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
 def raise_alerts(spark: SparkSession, paths: ResampleStreamPaths, batch_id: int, closed_before) -> None:
     """Alerts for buckets whose end lies before ``closed_before`` (None: all
     buckets) and that have not alerted in an earlier batch."""
-    if not _exists(spark, paths.partials):
-        return
     final = final_buckets(spark, paths.partials)
     if closed_before is not None:
         end = F.timestamp_add("MINUTE", F.lit(5), F.col("t5"))
         final = final.filter(end < F.lit(closed_before).cast("timestamp_ntz"))
     alerts = _alert_rows(final)
-    if _exists(spark, paths.alerts):
-        seen = spark.read.parquet(paths.alerts).filter(F.col("batch_id") != batch_id)
-        alerts = alerts.join(seen.select("device_id", "sensor_id", "t5"), ["device_id", "sensor_id", "t5"], "left_anti")
+    seen = _held(spark, paths.alerts, ALERT_SCHEMA).filter(F.col("batch_id") != batch_id)
+    alerts = alerts.join(seen.select("device_id", "sensor_id", "t5"), ["device_id", "sensor_id", "t5"], "left_anti")
     alerts = alerts.checkpoint(eager=True)
     overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id)), paths.alerts, ["batch_id"])
 
@@ -222,11 +284,8 @@ def resample_stream(
     """Maintains 5-minute means from the landing stream.
 
     A row is late when it arrives more than ``lateness_hours`` after the end
-    of its bucket; late rows are only counted. Copies of a line carry the
-    same event time and values, and a later copy can only be late when the
-    first one is, so de-duplicating the on-time rows on (file, line_no,
-    event time) under an event-time watermark of the lateness limit keeps
-    exactly one copy of each counted line while state stays bounded.
+    of its bucket; late rows are only counted. Each (file, line_no) counts
+    once, by its first arrival, as on time or as late.
     """
     lateness = datetime.timedelta(hours=lateness_hours)
     s = stream_source(spark, readings_path, max_files)
@@ -234,12 +293,7 @@ def resample_stream(
     s = s.withColumn("t5", F.window("timestamp_raw", "5 minutes").start)
     limit = F.timestamp_add("SECOND", F.lit(int(lateness.total_seconds()) + 300), F.col("t5"))
     s = s.withColumn("_late", F.col("ingested_at") > limit)
-    delay = f"{int(lateness.total_seconds()) + 600} seconds"
-    s = s.withColumn("_event", F.col("timestamp_raw").cast("timestamp"))
-    on_time = s.filter(~F.col("_late")).withWatermark("_event", delay).dropDuplicates(["file", "line_no", "_event"])
-    late = s.filter(F.col("_late"))
-    both = on_time.unionByName(late)
-    w = both.writeStream.foreachBatch(lambda df, i: resample_batch(spark, df, i, paths, lateness)).option(
+    w = s.writeStream.foreachBatch(lambda df, i: resample_batch(spark, df, i, paths, lateness)).option(
         "checkpointLocation", paths.checkpoint
     )
     return _run(w, once)
@@ -247,11 +301,11 @@ def resample_stream(
 
 def read_alerts(spark: SparkSession, paths: ResampleStreamPaths) -> DataFrame:
     cols = ["device_id", "sensor_id", "t5", "rh_bad", "co_bad", "heater_bad", "res_bad"]
-    return spark.read.parquet(paths.alerts).select(*cols)
+    return _held(spark, paths.alerts, ALERT_SCHEMA).select(*cols)
 
 
 def read_late_counts(spark: SparkSession, paths: ResampleStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.late).groupBy("device_id").agg(F.sum("n_late").alias("n_late"))
+    return _held(spark, paths.late, LATE_SCHEMA).groupBy("device_id").agg(F.sum("n_late").alias("n_late"))
 
 
 # running condition counts --------------------------------------------------------------
@@ -266,28 +320,29 @@ def condition_stream(
 ):
     """Running per-board counts of rows with CO > 10 ppm and humidity < 30 %.
 
-    Each (file, line_no) counts once (copies carry equal values); the
-    de-duplication keys and the per-board counts live in the checkpointed
-    state store. Every batch writes the complete count table (one row per
-    board) to its own batch partition; the newest partition is the answer.
+    Each (file, line_no) counts once. A batch writes the counts of its new
+    lines; their sum is the answer.
     """
-    s = stream_source(spark, readings_path, max_files).dropDuplicates(["file", "line_no"])
-    agg = s.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.coalesce(high_co_low_humidity(), F.lit(False))).alias("n_match"),
-    )
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+    seen = f"{target}_lines"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("device_id", "file", "line_no", "ingested_at", "upload_id", "co_ppm", "humidity_rh")
+        fresh = first_arrivals(spark, rows, seen, batch_id).persist()
+        try:
+            counts = fresh.groupBy("device_id").agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.coalesce(high_co_low_humidity(), F.lit(False))).alias("n_match"),
+            )
+            overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+            record_lines(fresh, seen, batch_id)
+        finally:
+            fresh.unpersist()
 
-    w = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(w, once)
+    s = stream_source(spark, readings_path, max_files)
+    return _run(s.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once)
 
 
 def read_condition_counts(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
-    last = t.select(F.max("batch_id")).scalar()
-    cur = t.filter(F.col("batch_id") == last)
-    return cur.select(
-        "device_id", "n_rows", "n_match", (F.col("n_match") * 100.0 / F.col("n_rows")).alias("pct")
-    )
+    parts = _held(spark, target, "device_id long, n_rows long, n_match long, batch_id int")
+    total = parts.groupBy("device_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_match").alias("n_match"))
+    return total.withColumn("pct", F.col("n_match") * 100.0 / F.col("n_rows"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sensorspark.plans import landing
 from sensorspark.plans.pipeline import SensorPipeline
-from sensorspark.schema import READING_COLUMNS
+from sensorspark.schema import CHANNEL_RAW, READING_COLUMNS
 from sensorspark.sources.tables import read_landing
 from sensorspark.streaming import landing_streams as ls
 from tests.frames import assert_same_rows
@@ -52,10 +53,10 @@ def test_text_stream_restart_equals_batch_ingest(spark, small, scratch_dir):
     uploads = read_landing(spark, small, "uploads")
     landing_dir, target, ck = f"{scratch_dir}/lines", f"{scratch_dir}/typed", f"{scratch_dir}/ck"
     land_by_upload(spark, lines, landing_dir, first=2)
-    ls.parse_text_stream(spark, landing_dir, uploads, target, ck, max_files=1)
+    ls.parse_text_stream(spark, landing_dir, f"{small}/uploads.parquet", target, ck, max_files=1)
     land_by_upload(spark, lines, landing_dir, skip=2)
-    ls.parse_text_stream(spark, landing_dir, uploads, target, ck, max_files=1)
-    got = spark.read.parquet(target).select(*READING_COLUMNS).toPandas()
+    ls.parse_text_stream(spark, landing_dir, f"{small}/uploads.parquet", target, ck, max_files=1)
+    got = ls.read_typed_rows(spark, target).toPandas()
     want = landing.parsed_text_rows(lines, uploads).toPandas()
     assert_same_rows(got, want)
 
@@ -94,6 +95,47 @@ def test_resample_stream_restart_is_stable(spark, small, scratch_dir):
     assert alerts.count() == alerts.dropDuplicates(["device_id", "sensor_id", "t5"]).count()
 
 
+def made_up_reading(upload, line, arrived, co=1.0):
+    """A reading made up for the tests, of a run that started on 1 May."""
+    values = {"device_id": 1, "upload_id": upload, "file": "lab/b1/20240501_000000.csv", "line_no": line, "time_s": float(line)}
+    values |= {"ingested_at": pd.Timestamp(arrived), "co_ppm": co, "humidity_rh": 20.0, "temp_c": 20.0, "flow_ml_min": 5.0, "heater_v": 0.9}
+    return values | {c: 1.0 for c in CHANNEL_RAW}
+
+
+def test_quiet_and_repeated_uploads_lose_and_repeat_nothing(spark, scratch_dir):
+    """Line 4 first arrives ten days late. The second upload repeats lines 2
+    and 3, which were on time and must not turn late. No batch alerts."""
+    uploads = [
+        [made_up_reading(1, n, "2024-05-01 01:00") for n in (2, 3)],
+        [made_up_reading(2, n, "2024-05-11 01:00", co=99.0) for n in (2, 3, 4, 4)],
+    ]
+    folder = f"{scratch_dir}/landing"
+    os.makedirs(folder)
+    paths = ls.ResampleStreamPaths(*(f"{scratch_dir}/{n}" for n in ("partials", "late", "alerts", "ck")))
+    for i, rows in enumerate(uploads):
+        pd.DataFrame(rows).to_parquet(f"{folder}/{i}.parquet", index=False, coerce_timestamps="us")
+        ls.resample_stream(spark, folder, paths, max_files=1)
+    means = ls.final_buckets(spark, paths.partials).collect()
+    assert {r.co_mean for r in means} == {1.0} and len(means) == 14
+    assert [tuple(r) for r in ls.read_late_counts(spark, paths).collect()] == [(1, 1)]
+    ls.raise_alerts(spark, paths, -1, None)
+    assert ls.read_alerts(spark, paths).count() == 0
+
+
+def test_text_lines_landed_newest_first_all_arrive(spark, small, scratch_dir):
+    lines = read_landing(spark, small, "csv_lines")
+    ups = [r.upload_id for r in lines.select("upload_id", "ingested_at").distinct().orderBy(F.desc("ingested_at")).collect()]
+    folder, target = f"{scratch_dir}/lines", f"{scratch_dir}/typed"
+    os.makedirs(folder)
+    pdf = lines.toPandas()
+    for i, u in enumerate(ups):
+        pdf[pdf.upload_id == u].to_parquet(f"{folder}/{i:05d}.parquet", index=False, coerce_timestamps="us")
+        os.utime(f"{folder}/{i:05d}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    ls.parse_text_stream(spark, folder, f"{small}/uploads.parquet", target, f"{scratch_dir}/ck", max_files=1)
+    want = landing.parsed_text_rows(lines, read_landing(spark, small, "uploads")).toPandas()
+    assert_same_rows(ls.read_typed_rows(spark, target).toPandas(), want)
+
+
 def test_partition_rewrite_touches_only_changed_boards(spark, small, scratch_dir):
     from sensorspark.plans.series import partitioned_series, write_series_partitions
 
@@ -108,3 +150,16 @@ def test_partition_rewrite_touches_only_changed_boards(spark, small, scratch_dir
     after = spark.read.parquet(path)
     assert {f for f in os.listdir(path) if f.startswith("device_id=")} == before
     assert_same_rows(after.select(*partitioned_series(series).columns).toPandas(), partitioned_series(series).toPandas())
+
+
+def test_partition_rewrite_drops_days_without_rows(spark, small, scratch_dir):
+    from sensorspark.plans.series import read_series_partitions, write_series_partitions
+
+    series = SensorPipeline(spark, small).rebased_series()
+    path = f"{scratch_dir}/series"
+    write_series_partitions(series, path)
+    last = series.groupBy("device_id").agg(F.max(F.to_date("t5")).alias("d")).orderBy("device_id").first()
+    shorter = series.filter((F.col("device_id") != last.device_id) | (F.to_date("t5") != F.lit(last.d)))
+    write_series_partitions(shorter, path, boards=spark.createDataFrame([(last.device_id,)], "device_id long"))
+    assert shorter.count() < series.count()
+    assert read_series_partitions(spark, path).count() == shorter.count()
