@@ -86,14 +86,16 @@ def channel_stats(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combines per-part (n, mean, m2) into per-key moments exactly
-    (Chan et al.): mean = sum(n_i m_i) / N, m2 = sum(m2_i) + sum(n_i (m_i - mean)^2)."""
-    parts = moments.filter(F.col("n") > 0)
-    tot = parts.groupBy(*keys).agg(
+    (Chan et al.): mean = sum(n_i m_i) / N, m2 = sum(m2_i) + sum(n_i (m_i - mean)^2).
+
+    ``n_parts`` counts the parts that have values. A key without any keeps its
+    row, with counts of 0 and NULL moments."""
+    tot = moments.groupBy(*keys).agg(
         F.sum("n").alias("_total"),
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
-        F.count(F.lit(1)).alias("n_parts"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("grand"),
+        F.count_if(F.col("n") > 0).alias("n_parts"),
     )
-    j = parts.join(tot, list(keys))
+    j = moments.join(tot, list(keys))
     return j.groupBy(*keys).agg(
         F.first("_total").alias("n"),
         F.first("grand").alias("mean"),

@@ -50,19 +50,11 @@ def rebase_time(
     """Gives the k-th row of each key (from 0, in ``ts`` order) the time
     origin + k * step, closing all gaps of the real clock.
 
-    The rank is computed block-wise so that no window spans a whole key: rows
-    are ranked within (key, day) blocks, and each block adds the number of
-    rows of the key's earlier days, taken from a small table of counts per
-    key and day.
+    One window per key, so the input is evaluated once. Use it on resampled
+    rows, where a key holds at most the buckets of the covered period.
     """
-    tmp = df.withColumn("_blk", F.to_date(F.col(ts)))
-    counts = tmp.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*keys, "_blk").orderBy(ts)
-    ranked = tmp.join(offsets, [*keys, "_blk"]).withColumn("_k", F.row_number().over(inner) - 1 + F.col("_off"))
-    norm = F.timestamp_add("SECOND", F.col("_k") * step_s, F.lit(origin).cast("timestamp_ntz"))
-    return ranked.withColumn(out_col, norm).drop("_blk", "_off", "_k")
+    k = F.row_number().over(Window.partitionBy(*keys).orderBy(ts)) - 1
+    return df.withColumn(out_col, F.timestamp_add("SECOND", k * step_s, F.lit(origin).cast("timestamp_ntz")))
 
 
 def rollup_window(

@@ -54,7 +54,7 @@ def run_batch(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     step("query", "channel_mean_variance", lambda: analytics.channel_stats(analytics.channel_moments(p.current, ["device_id"]), ["device_id"]))
     step("query", "humid_high_co_share", lambda: series.humid_high_co_share(spark, data_dir))
     step("query", "max_divider_resistance_by_voltage", lambda: series.max_divider_resistance_by_voltage(spark, data_dir))
-    step("query", "r10_window_25min_means", lambda: series.r10_window_25min_means(spark, data_dir))
+    step("query", "r10_window_25min_means", lambda: series.r10_windows(p))
     # features
     step("features", "feature_timeline", lambda: profiling.feature_table(p))
     step("features", "interpolated_mean_series", lambda: profiling.filled_mean_series(p))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sensorspark.functions.columns import event_time, normalize_label, run_start
 from sensorspark.operators import reshape, timeline
 from sensorspark.schema import CHANNELS, CONTEXT_MEANS, READING_COLUMNS, REBASED_COLUMNS, WIDE_COLUMNS
-from sensorspark.sources.landing import current_rows
+from sensorspark.sources.landing import current_rows, latest_copies
 from sensorspark.sources.sinks import Workspace
 from sensorspark.sources.tables import read_landing
 
@@ -74,6 +74,12 @@ class SensorPipeline:
         (``current_table``); the bounded resampled table is what gets reused."""
         return self.current_plan()
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """Rows of each file's latest upload with repeats: no de-duplication
+        shuffle, for statistics that repeats don't change."""
+        return latest_copies(self.readings, uploads=self.uploads.filter(F.col("format") == "typed"))
+
     def current_table(self) -> DataFrame:
         """The current table, written once per run and re-read."""
         return self.ws.materialize("current_readings", self.current_plan())
@@ -81,7 +87,7 @@ class SensorPipeline:
     def reuse_current_table(self) -> None:
         """Makes later stages read the written current table instead of
         recomputing current rows (for runs that write it anyway)."""
-        self.__dict__["current"] = self.current_table()
+        self.__dict__["current"] = self.__dict__["latest"] = self.current_table()
 
     @cached_property
     def timed(self) -> DataFrame:

@@ -127,7 +127,8 @@ def scatter_points_r10(spark: SparkSession, data_dir: str) -> DataFrame:
 # the five queries ---------------------------------------------------------------
 
 def thresholds(p: SensorPipeline) -> DataFrame:
-    return analytics.max_threshold(p.current, ["device_id"], "heater_v", 0.6)
+    # Repeated rows don't change a maximum.
+    return analytics.max_threshold(p.latest, ["device_id"], "heater_v", 0.6)
 
 
 def heater_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,20 +179,22 @@ def current_text_lines(csv_lines: DataFrame) -> DataFrame:
 
 def humid_high_co_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query (iii) on text logs: per board, lines with CO > 10 ppm and humidity
-    < 30 % among all non-header lines (unreadable ones included)."""
+    < 30 % among all non-header lines (unreadable ones included). A board with
+    header lines only keeps a row with counts of 0 and a NULL share."""
     p = SensorPipeline(spark, data_dir)
-    lines = current_text_lines(p.csv_lines).filter(~F.col("line").startswith(HEADER_PREFIX))
+    lines = current_text_lines(p.csv_lines)
     fields = F.split("line", ",", -1)
     lines = lines.select(
         "upload_id",
+        (~F.col("line").startswith(HEADER_PREFIX)).alias("counted"),
         F.size(fields).alias("nf"),
         parse_number(F.try_element_at(fields, F.lit(2))).alias("co"),
         parse_number(F.try_element_at(fields, F.lit(3))).alias("rh"),
     )
-    match = (F.col("nf") >= 3) & analytics.high_co_low_humidity("co", "rh")
+    match = F.col("counted") & (F.col("nf") >= 3) & analytics.high_co_low_humidity("co", "rh")
     # Counted per upload first, so only one row per upload meets the manifest.
     per_upload = lines.groupBy("upload_id").agg(
-        F.count_if(F.coalesce(match, F.lit(False))).alias("n_match"), F.count(F.lit(1)).alias("n_total")
+        F.count_if(F.coalesce(match, F.lit(False))).alias("n_match"), F.count_if("counted").alias("n_total")
     )
     per_board = per_upload.join(p.uploads.select("upload_id", "device_id"), "upload_id").groupBy("device_id").agg(
         F.sum("n_match").alias("n_match"), F.sum("n_total").alias("n_total")
@@ -228,7 +231,11 @@ def condition_share_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def r10_window_25min_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query (v): per board, mean CO and humidity of channel R10's bucket means
     per 25-minute tumbling window of the rebased clock (epoch aligned)."""
-    s = SensorPipeline(spark, data_dir).rebased_series().filter(F.col("sensor_id") == "R10")
+    return r10_windows(SensorPipeline(spark, data_dir))
+
+
+def r10_windows(p: SensorPipeline) -> DataFrame:
+    s = p.rebased_series().filter(F.col("sensor_id") == "R10")
     return timeline.rollup_window(
         s, ["device_id"], "timestamp_norm", ["co_mean", "rh_mean"], "25 minutes", ["co_mean_25m", "rh_mean_25m"]
     )
@@ -264,12 +271,26 @@ def write_series_partitions(series: DataFrame, path: str, boards: DataFrame | No
     With ``boards`` (a frame of device ids whose data changed), only those
     boards' partitions are replaced. A board's rebased clock depends on its
     whole history, so all of a changed board's partitions are rewritten and
-    every other partition stays as it was.
+    every other partition stays as it was. A day that has lost all its rows
+    is replaced by one row without a channel, which ``read_series_partitions``
+    leaves out.
     """
     out = partitioned_series(series)
     if boards is not None:
-        out = out.join(boards.select("device_id").distinct(), "device_id", "left_semi")
-    overwrite_partitions(out, path, ["device_id", "day"])
+        changed = boards.select("device_id").distinct()
+        out = out.join(changed, "device_id", "left_semi")
+        held = read_series_partitions(series.sparkSession, path).select("device_id", "day").distinct()
+        gone = held.join(changed, "device_id", "left_semi").join(out, ["device_id", "day"], "left_anti")
+        # Read completely before the same table is written.
+        gone = gone.checkpoint(eager=True)
+        out = out.unionByName(gone, allowMissingColumns=True)
+    overwrite_partitions(out.repartition("device_id", "day"), path, ["device_id", "day"])
+
+
+def read_series_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table that ``write_series_partitions`` keeps at ``path``."""
+    table = spark.read.parquet(path).filter(F.col("sensor_id").isNotNull())
+    return table.select("device_id", "day", *[c for c in REBASED_COLUMNS if c != "device_id"])
 
 
 def write_partitioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +299,7 @@ def write_partitioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     p = SensorPipeline(spark, data_dir)
     path = p.ws.path("series_by_board_day")
     write_series_partitions(p.rebased_series(), path)
-    back = spark.read.parquet(path)
-    return back.select("device_id", "day", *[c for c in REBASED_COLUMNS if c != "device_id"])
+    return read_series_partitions(spark, path)
 
 
 def channel_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,23 @@ def latest_uploads(
     )
 
 
+def latest_copies(
+    landed: DataFrame,
+    file_col: str = "file",
+    time_col: str = "ingested_at",
+    uploads: DataFrame | None = None,
+) -> DataFrame:
+    """Rows of each file's latest upload, repeated rows included. Enough for
+    maxima and minima, which repeats don't change."""
+    winners = latest_uploads(landed, file_col, time_col, uploads).select(
+        F.col("file").alias(file_col), "upload_id"
+    )
+    return landed.join(winners, [file_col, "upload_id"], "left_semi")
+
+
 def current_rows(
     landed: DataFrame,
-    key: tuple[str, str] = ("upload_id", "line_no"),
+    key: tuple[str, ...] = ("upload_id", "line_no"),
     file_col: str = "file",
     time_col: str = "ingested_at",
     uploads: DataFrame | None = None,
@@ -55,10 +69,7 @@ def current_rows(
     at run time (AQE), otherwise a sort-merge join whose ``upload_id``
     partitioning also serves the de-duplication, so the rows are shuffled once.
     """
-    winners = latest_uploads(landed, file_col, time_col, uploads).select(
-        F.col("file").alias(file_col), "upload_id"
-    )
-    kept = landed.join(winners, [file_col, "upload_id"], "left_semi")
+    kept = latest_copies(landed, file_col, time_col, uploads)
     # An upload has one path, so adding it to the key changes nothing but
     # leaves only fixed-width columns to carry: a hash, not a sort, aggregate.
     return kept.dropDuplicates([*key, file_col])
