@@ -30,7 +30,7 @@ def duck(folder: str, sql: str):
     return con.execute(sql).df()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
