@@ -84,6 +84,24 @@ def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_metrics(SensorPipeline(spark, data_dir))
 
 
+def forecast_next_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each modelled series' coming bucket from its latest one, for
+    operators who watch the boards live. NULL when an input of the latest bucket
+    is missing; no older bucket stands in."""
+    p = SensorPipeline(spark, data_dir)
+    s = supervised.lag_features(p.rebased_series(), SERIES, "timestamp_norm", "res_mean", LAGS)
+    following = F.lead("timestamp_norm", 1).over(Window.partitionBy(*SERIES).orderBy("timestamp_norm"))
+    latest = s.withColumn("_next", following).filter(F.col("_next").isNull())
+    pred = models.predict_linear(latest, F.broadcast(linear_models(p)), SERIES, MODEL_FEATURES)
+    return pred.select(
+        *SERIES,
+        F.col("t5").alias("last_t5"),
+        F.timestamp_add("MINUTE", F.lit(5), F.col("timestamp_norm")).alias("forecast_for"),
+        F.col("res_mean").alias("res_last"),
+        "yhat",
+    )
+
+
 def persistence_frame(p: SensorPipeline) -> DataFrame:
     test = supervised_frame(p).filter(F.col("split") == "test")
     return test.select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), F.col("res_mean").alias("yhat"))
@@ -164,6 +182,14 @@ def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.withColumn("model", F.lit("rf")).select(*METRIC_COLUMNS)
 
 
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row of every series with a forest, in time order: the actual
+    next-bucket resistance beside the forest's prediction."""
+    _, pred = forest_run(SensorPipeline(spark, data_dir))
+    pos = F.row_number().over(Window.partitionBy(*SERIES).orderBy("timestamp_norm")) - 1
+    return pred.select(*SERIES, pos.cast("long").alias("pos"), "timestamp_norm", "y", "yhat")
+
+
 def backtest(spark: SparkSession, data_dir: str, algos: tuple[str, ...] = ("lr", "rf")) -> DataFrame:
     """Backtests each named algorithm on every channel series; reports metrics
     with fit and inference seconds. Unknown algorithms are rejected."""

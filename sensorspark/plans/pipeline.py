@@ -5,8 +5,8 @@ Plan of the series chain (one full shuffle of raw rows):
     readings -> semi-join with each file's latest upload (broadcast or
     sort-merge by AQE) -> de-duplicate (upload_id, line_no) -> event time
     (narrow) -> wide 5-minute means per board with map-side partial
-    aggregation -> row_number per board for the rebased clock (a shuffle of
-    bucket rows only) -> written once -> unpivot to 14 channel rows (narrow).
+    aggregation -> one row_number per board for the rebased clock (a shuffle
+    of bucket rows only) -> written once -> unpivot to 14 channel rows (narrow).
 
 The resampled table is bounded by boards x buckets of the covered period,
 whatever the number of raw rows, so windows per board or channel series

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorspark.functions.columns import parse_number, run_start
 from sensorspark.operators import analytics, diagnostics, features, profile, quality, supervised
+from sensorspark.plans import forecasting, series
+from sensorspark.plans.pipeline import SensorPipeline
+from sensorspark.schema import CONTEXT_MEANS, LAGS
 from sensorspark.sources.csv_logs import read_csv_logs
 from sensorspark.sources.text_logs import classify_lines, parse_fields
 
@@ -196,3 +199,39 @@ def test_significant_lags_and_memory_length(spark):
     assert sig == {1: (2, [1, 3]), 2: (0, [])}
     mem = {r.k: (r.max_lag, r.memory_minutes) for r in diagnostics.memory_length(diagnostics.significant_lags(df, ["k"], "acf"), ["k"]).collect()}
     assert mem == {1: (3, 15), 2: (None, None)}
+
+
+def test_interpolation_of_a_long_series_is_exact(spark):
+    """40,000 rows with wide gaps; work per row must not grow with the series."""
+    step = F.timestamp_add("MINUTE", F.col("id") * 5, F.lit(T0).cast("timestamp_ntz"))
+    value = F.when(F.col("id") % 1000 == 0, F.sin(F.col("id").cast("double")))
+    df = spark.range(40_000).select("id", F.lit(1).alias("b"), step.alias("t"), value.alias("x"))
+    got = features.interpolate_time(df, ["b"], "t", "x", "y").orderBy("id").toPandas()
+    known = got[got.x.notna()]
+    np.testing.assert_allclose(got.y, np.interp(got.id, known.id, known.x), atol=1e-9)
+
+
+def test_board_with_header_lines_only_keeps_a_row(spark, scratch_dir):
+    at = dt.datetime(2024, 1, 2)
+    row = "1,12.5,20," + ",".join("1" for _ in range(17))
+    lines = [(1, "a.csv", 1, "Time,CO"), (2, "b.csv", 1, "Time,CO"), (2, "b.csv", 2, row)]
+    schema = "upload_id long, file string, line_no long, line string, ingested_at timestamp_ntz"
+    spark.createDataFrame([(*r, at) for r in lines], schema).write.parquet(f"{scratch_dir}/csv_lines.parquet")
+    spark.createDataFrame([(1, 10), (2, 20)], "upload_id long, device_id long").write.parquet(f"{scratch_dir}/uploads.parquet")
+    got = series.humid_high_co_share(spark, scratch_dir).orderBy("device_id").collect()
+    assert [tuple(r) for r in got] == [(10, 0, 0, None), (20, 1, 1, 100.0)]
+
+
+def test_next_bucket_forecast_uses_the_latest_bucket(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = forecasting.forecast_next_bucket(spark, folder).toPandas()
+    p = SensorPipeline(spark, folder)
+    coefs = {(m.device_id, m.sensor_id): m for m in forecasting.linear_models(p).collect()}
+    table = p.rebased_series().toPandas().sort_values("timestamp_norm")
+    assert len(got) == len(coefs) > 0
+    for r in got.itertuples():
+        own = table[(table.device_id == r.device_id) & (table.sensor_id == r.sensor_id)]
+        m, res = coefs[r.device_id, r.sensor_id], own.res_mean.to_numpy()
+        x = [*own.iloc[-1][CONTEXT_MEANS], res[-1], *(res[-1 - k] for k in LAGS)]
+        assert r.last_t5 == own.t5.iloc[-1]
+        np.testing.assert_allclose(r.yhat, m.intercept + np.dot(m.coef, np.array(x, float)), rtol=1e-9)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from sensorspark.operators import timeline
 from sensorspark.plans import landing, series
 from sensorspark.plans.pipeline import SensorPipeline
 
@@ -54,3 +55,10 @@ def test_r10_filter_reaches_the_series_scan(spark, data_root):
 def test_threshold_join_is_broadcast(spark, data_root):
     text = plan_text(series.high_heater_co_total(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_rebased_series_reads_the_measures_once(spark, data_root):
+    p = SensorPipeline(spark, f"{data_root}/sf0.001")
+    text = plan_text(timeline.rebase_time(timeline.resample_wide(p.timed)))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "heater_v" in line]
+    assert len(scans) == 1
