@@ -66,9 +66,11 @@ def run_start(path: Column | str) -> Column:
 def event_time(start: Column | str, elapsed_s: Column | str) -> Column:
     """Start plus elapsed seconds, truncated toward zero to whole milliseconds.
 
-    NULL when either input is NULL or the elapsed time is NaN.
+    The elapsed time is taken as the decimal number that was logged: 1.001 s are
+    1001 ms, although the product of the doubles lies just below. NULL when
+    either input is NULL or the elapsed time is NaN.
     """
-    millis = (nan_to_null(elapsed_s) * 1000).try_cast("long")
+    millis = (nan_to_null(elapsed_s).try_cast("decimal(18,6)") * 1000).try_cast("long")
     return F.timestamp_add("MILLISECOND", millis, _col(start))
 
 

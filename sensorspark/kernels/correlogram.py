@@ -22,3 +22,13 @@ def durbin_levinson(acf: np.ndarray) -> np.ndarray:
         phi = np.concatenate([phi - a * phi[::-1], [a]])
         out[k - 1] = a
     return out
+
+
+def autocorrelation(x: np.ndarray, max_lag: int) -> np.ndarray:
+    """Autocorrelation of ``x`` at lags 1..min(max_lag, n - 1); NaN for a
+    constant series."""
+    lags = range(1, min(max_lag, len(x) - 1) + 1)
+    if x.min() == x.max():
+        return np.full(len(lags), np.nan)
+    e = x - x.mean()
+    return np.array([e[k:] @ e[:-k] for k in lags]) / (e @ e)

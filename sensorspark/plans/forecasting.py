@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorspark.operators import metrics, models, scaling, supervised
+from sensorspark.operators import metrics, models, scaling, sequence, supervised
 from sensorspark.plans.pipeline import SensorPipeline
 from sensorspark.schema import CHANNELS, CONTEXT_MEANS, LAGS, MODEL_FEATURES, SEQUENCE_INPUTS, SEQUENCE_TARGETS
 
@@ -50,16 +50,11 @@ def train_zscore_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_models(p: SensorPipeline) -> DataFrame:
-    """Least-squares model per series with >= 12 train rows and a test row;
-    written as the model table."""
-    s = supervised_frame(p)
-    counts = s.groupBy(*SERIES).agg(
-        F.count_if(F.col("split") == "train").alias("n_tr"), F.count_if(F.col("split") == "test").alias("n_te")
-    )
-    eligible = counts.filter((F.col("n_tr") >= 12) & (F.col("n_te") >= 1)).select(*SERIES)
-    train = s.filter(F.col("split") == "train").join(eligible, SERIES, "left_semi")
+    """Least-squares model per series with >= 12 train rows; written as the
+    model table. A series of that length always has test rows as well."""
+    train = supervised_frame(p).filter(F.col("split") == "train")
     fitted = models.fit_linear(train, SERIES, MODEL_FEATURES, "y_next")
-    return p.ws.materialize("linear_models", fitted)
+    return p.ws.materialize("linear_models", fitted.filter(F.col("n_train") >= 12))
 
 
 def linear_scored(p: SensorPipeline) -> DataFrame:
@@ -131,6 +126,17 @@ def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_summary(linear_metrics(p).unionByName(persistence_scores(p)))
 
 
+def forest_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per algorithm (least squares, random forest), mean and sample standard
+    deviation of each metric over the channel series, with the total seconds
+    spent on fitting and on scoring."""
+    runs = backtest(spark, data_dir)
+    # The linear run is timed as a whole, the forests one by one.
+    total = lambda c: F.when(F.col("model") == "lr", F.max(c)).otherwise(F.sum(c)).alias(f"{c}_total")
+    times = runs.groupBy("model").agg(total("train_s"), total("infer_s"))
+    return metrics.metrics_summary(runs).join(times, "model")
+
+
 def forecast_trace_r10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel R10's test rows per board in time order: actual next-bucket
     resistance with the linear and persistence predictions."""
@@ -340,20 +346,14 @@ def gru_run(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args):
     """Trains the recurrent forecaster on the train sequences (validation
     sequences drive early stopping) and scores the test sequences in
     original units. Returns (model, predictions)."""
-    from sensorspark.operators.sequence import fit_gru, predict_gru
-
-    seq = sequences_table(p, length)
-    model = fit_gru(
-        p.spark,
-        seq.filter(F.col("split") == "train"),
-        seq.filter(F.col("split") == "val"),
-        n_in=len(SEQUENCE_INPUTS),
-        n_out=len(SEQUENCE_TARGETS),
-        **fit_args,
-    )
-    pred = predict_gru(seq.filter(F.col("split") == "test"), model)
+    keys = ["device_id", "split"]
+    blocks = sequence.sequence_blocks(scaled_rows(p), keys, "timestamp_norm", SEQUENCE_INPUTS, SEQUENCE_TARGETS, length)
+    blocks = p.ws.materialize(f"gru_blocks_{length}", blocks)
+    train, val, test = (blocks.filter(F.col("split") == s) for s in ("train", "val", "test"))
+    model = sequence.fit_gru(train, val, keys, len(SEQUENCE_INPUTS), len(SEQUENCE_TARGETS), length, **fit_args)
     # One row of 14 means and scales per board.
-    pred = pred.join(F.broadcast(target_scales(p)), "device_id")
+    pred = sequence.predict_gru(test, keys, model).join(F.broadcast(target_scales(p)), "device_id")
+
     def unscale(c: str):
         return F.transform(c, lambda v, i: v * F.col("t_scale")[i] + F.col("t_mean")[i])
 
@@ -381,12 +381,31 @@ def gru_errors(pred: DataFrame) -> DataFrame:
     )
 
 
+def gru_metrics(p: SensorPipeline) -> DataFrame:
+    _, pred = gru_run(p)
+    m = metrics.regression_metrics(gru_errors(pred), SERIES, count_name="n_rows")
+    return m.select(*SERIES, "n_rows", "mae", "rmse", "mape", "r2")
+
+
 def gru_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board and channel: MAE, RMSE, MAPE and floored R^2 of the recurrent
     forecaster on the test sequences, in original units."""
+    return gru_metrics(SensorPipeline(spark, data_dir))
+
+
+def gru_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, mean and sample standard deviation over its channels of each
+    metric of the recurrent forecaster."""
+    return metrics.metrics_summary(gru_metrics(SensorPipeline(spark, data_dir)), "device_id")
+
+
+def gru_trace_r10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel R10's test sequences per board in time order: the actual next
+    resistance beside the recurrent forecast, to draw both."""
     _, pred = gru_run(SensorPipeline(spark, data_dir))
-    m = metrics.regression_metrics(gru_errors(pred), SERIES, count_name="n_rows")
-    return m.select(*SERIES, "n_rows", "mae", "rmse", "mape", "r2")
+    r10 = gru_errors(pred).filter(F.col("sensor_id") == "R10")
+    pos = F.row_number().over(Window.partitionBy("device_id").orderBy("end_ts")) - 1
+    return r10.select("device_id", pos.cast("long").alias("pos"), "end_ts", "y", "yhat")
 
 
 def gru_vs_persistence_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

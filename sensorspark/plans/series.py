@@ -12,7 +12,7 @@ from sensorspark.operators import analytics, quality, timeline
 from sensorspark.plans.pipeline import SensorPipeline
 from sensorspark.schema import MEASURES, REBASED_COLUMNS, RESAMPLED_COLUMNS
 from sensorspark.sources.landing import current_rows
-from sensorspark.sources.sinks import overwrite_partitions
+from sensorspark.sources.sinks import gather_partitions, overwrite_partitions
 from sensorspark.sources.text_logs import HEADER_PREFIX
 
 SERIES_KEY = ["device_id", "sensor_id", "t5"]
@@ -284,7 +284,7 @@ def write_series_partitions(series: DataFrame, path: str, boards: DataFrame | No
         # Read completely before the same table is written.
         gone = gone.checkpoint(eager=True)
         out = out.unionByName(gone, allowMissingColumns=True)
-    overwrite_partitions(out.repartition("device_id", "day"), path, ["device_id", "day"])
+    overwrite_partitions(gather_partitions(out, ["device_id", "day"]), path, ["device_id", "day"])
 
 
 def read_series_partitions(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,7 @@ timed AS (
 timed2 AS (
   SELECT * EXCLUDE (dk),
     CASE WHEN time_s IS NULL OR isnan(time_s) THEN NULL
-         ELSE start_ts + to_milliseconds(CAST(trunc(time_s * 1000) AS BIGINT)) END AS timestamp_raw
+         ELSE start_ts + to_milliseconds(CAST(trunc(CAST(time_s AS DECIMAL(18, 6)) * 1000) AS BIGINT)) END AS timestamp_raw
   FROM timed
 )"""
 
@@ -185,7 +185,7 @@ FROM u WHERE start_ts IS NOT NULL AND (epoch_us(uploaded_at) - epoch_us(start_ts
 RUN_INVENTORY_SQL = "WITH" + _TIMED + """
 SELECT file, max(device_id) AS device_id, any_value(start_ts) AS start_ts, count(*) AS n_rows,
   min((CASE WHEN isnan(time_s) THEN NULL ELSE time_s END)) AS min_time_s, max((CASE WHEN isnan(time_s) THEN NULL ELSE time_s END)) AS max_time_s,
-  any_value(start_ts) + to_milliseconds(CAST(trunc(max((CASE WHEN isnan(time_s) THEN NULL ELSE time_s END)) * 1000) AS BIGINT)) AS end_ts
+  any_value(start_ts) + to_milliseconds(CAST(trunc(CAST(max((CASE WHEN isnan(time_s) THEN NULL ELSE time_s END)) AS DECIMAL(18, 6)) * 1000) AS BIGINT)) AS end_ts
 FROM timed GROUP BY file"""
 
 DEVICE_DAILY_SUMMARY_SQL = "WITH" + _TIMED + """
@@ -608,7 +608,7 @@ ft AS (
 ),
 ft2 AS (
   SELECT *, CASE WHEN time_s IS NULL OR isnan(time_s) THEN NULL
-                 ELSE start_ts + to_milliseconds(CAST(trunc(time_s * 1000) AS BIGINT)) END AS timestamp_raw
+                 ELSE start_ts + to_milliseconds(CAST(trunc(CAST(time_s AS DECIMAL(18, 6)) * 1000) AS BIGINT)) END AS timestamp_raw
   FROM ft
 ),
 ontime AS (

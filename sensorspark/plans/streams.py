@@ -9,6 +9,7 @@ continuous trigger to serve a live landing zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorspark.plans.pipeline import SensorPipeline
 from sensorspark.sources.tables import table_path
@@ -38,7 +39,8 @@ def upsert_current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     p = SensorPipeline(spark, data_dir)
     target, ck = p.ws.path("current_by_file"), p.ws.path("current_by_file_checkpoint")
     ls.upsert_current(spark, table_path(data_dir, "readings"), target, ck)
-    return ls.read_current(spark, target, p.readings.select(*READING_COLUMNS).schema)
+    typed = p.uploads.filter(F.col("format") == "typed")
+    return ls.read_current(spark, target, p.readings.select(*READING_COLUMNS).schema, typed)
 
 
 def _resample_paths(p: SensorPipeline) -> ls.ResampleStreamPaths:

@@ -53,6 +53,13 @@ class Workspace:
         return self.spark.read.parquet(self._written[name])
 
 
+def gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Brings the rows of a table partition together before a partitioned write,
+    so its number of files follows its size, not the number of tasks. Adaptive
+    execution splits a large partition over several tasks again."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -61,6 +68,8 @@ def write_table(
     mode: str = "errorifexists",
 ) -> None:
     """Persists a result table; by default refuses to replace existing data."""
+    if partition_by:
+        df = gather_partitions(df, partition_by)
     w = df.write.format(fmt).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -1,8 +1,8 @@
 """Streaming landing jobs.
 
 * ``parse_text_stream``  text lines -> typed rows, each line once
-* ``upsert_current``     merges each newer upload of a file into a table
-                         partitioned by file, replacing the file's rows
+* ``upsert_current``     merges each newer upload of a file into a table in
+                         fixed buckets of files, replacing the file's rows
 * ``resample_stream``    5-minute means with a 48-hour lateness limit, kept
                          as per-batch partial sums; alerts for closed
                          buckets that break a validity rule
@@ -22,12 +22,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sensorspark.functions.columns import event_time, nan_to_null, run_start
 from sensorspark.functions.rules import invalid_flags, is_invalid
 from sensorspark.operators.analytics import high_co_low_humidity
 from sensorspark.schema import CHANNEL_RAW, CHANNELS, CONTEXT_MEANS, CONTEXT_RAW, LINE_FIELDS, READING_COLUMNS, RESAMPLED_COLUMNS
-from sensorspark.sources.sinks import overwrite_partitions
+from sensorspark.sources.landing import current_rows, latest_copies
+from sensorspark.sources.sinks import gather_partitions, overwrite_partitions
 from sensorspark.sources.text_logs import classify_lines, parse_fields
 
 
@@ -136,37 +138,24 @@ def read_typed_rows(spark: SparkSession, target: str) -> DataFrame:
 
 # upsert of current readings ---------------------------------------------------------
 
-def merge_uploads(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Merges one batch of landed rows into the current table at ``target``
-    (partitioned by file). Per file, the batch's newest upload replaces the
-    held rows when it is newer, adds to them when it is the same upload, and
-    is ignored when older. The merged rows are checkpointed before the
-    touched partitions are overwritten, so the table is never read and
-    rewritten in one plan; re-running a batch gives the same table."""
-    b = batch.select(*READING_COLUMNS).persist()
-    try:
-        _merge(spark, b, target)
-    finally:
-        b.unpersist()
+def merge_uploads(spark: SparkSession, batch: DataFrame, target: str, buckets: int) -> None:
+    """Merges one batch of landed rows into the current table at ``target``.
 
-
-def _merge(spark: SparkSession, b: DataFrame, target: str) -> None:
-    version = F.struct("ingested_at", "upload_id")
-    newest = b.groupBy("file").agg(F.max(version).alias("_v"))
-    rows = b.join(newest, "file").filter(version == F.col("_v"))
+    The table is partitioned by a hash of the file into a fixed number of
+    buckets, and only those the batch touches are read and replaced. Per file
+    the newest upload stays, each line once, so repeating a batch changes
+    nothing. The merged rows are checkpointed first: no plan reads what it
+    overwrites.
+    """
+    bucket = F.pmod(F.xxhash64("file"), F.lit(buckets)).cast("int").alias("bucket")
+    rows = batch.select(*READING_COLUMNS)
+    touched = [r.bucket for r in rows.select(bucket).distinct().collect()]  # ``buckets`` numbers at most
     if _exists(spark, target):
-        cur = spark.read.schema(b.schema).parquet(target).join(newest.select("file"), "file", "left_semi")
-        held = cur.groupBy("file").agg(F.max(version).alias("_h"))
-        dec = newest.join(held, "file", "left")
-        take = dec.filter(F.col("_h").isNull() | (F.col("_v") >= F.col("_h"))).select("file", "_v", "_h")
-        keep_old = cur.join(take.filter(F.col("_v") == F.col("_h")).select("file"), "file", "left_semi")
-        rows = rows.join(take.select("file"), "file", "left_semi").drop("_v").unionByName(keep_old)
-    else:
-        rows = rows.drop("_v")
-    merged = rows.dropDuplicates(["upload_id", "line_no"]).checkpoint(eager=True)
-    if merged.isEmpty():
-        return
-    overwrite_partitions(merged.select(*READING_COLUMNS), target, ["file"])
+        table = StructType([*rows.schema.fields, StructField("bucket", IntegerType())])
+        held = _held(spark, target, table).filter(F.col("bucket").isin(touched))
+        rows = rows.unionByName(held.drop("bucket"))
+    merged = current_rows(rows).checkpoint(eager=True)
+    overwrite_partitions(gather_partitions(merged.select("*", bucket), ["bucket"]), target, ["bucket"])
 
 
 def upsert_current(
@@ -174,19 +163,24 @@ def upsert_current(
     readings_path: str,
     target: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int | None = 1000,
     once: bool = True,
+    buckets: int = 64,
 ):
     """Keeps ``target`` equal to the current copy of every file as uploads
     land; restartable through the stream checkpoint. No lateness limit:
-    uploads weeks late still replace older copies."""
+    uploads weeks late still replace older copies. ``buckets`` is fixed for the
+    life of the table; choose it so that a bucket fits a few tasks."""
     s = stream_source(spark, readings_path, max_files)
-    w = s.writeStream.foreachBatch(lambda df, _id: merge_uploads(spark, df, target)).option("checkpointLocation", checkpoint)
-    return _run(w, once)
+    w = s.writeStream.foreachBatch(lambda df, _id: merge_uploads(spark, df, target, buckets))
+    return _run(w.option("checkpointLocation", checkpoint), once)
 
 
-def read_current(spark: SparkSession, target: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(target).select(*READING_COLUMNS)
+def read_current(spark: SparkSession, target: str, schema, uploads: DataFrame | None = None) -> DataFrame:
+    """The current table. With the ``uploads`` manifest, a file whose latest
+    upload landed no rows has none here either."""
+    table = _held(spark, target, schema).select(*READING_COLUMNS)
+    return table if uploads is None else latest_copies(table, uploads=uploads)
 
 
 # streaming resample, alerts and lateness --------------------------------------------
@@ -203,6 +197,11 @@ class ResampleStreamPaths:
         """Record of the lines delivered so far."""
         return f"{self.partials}_lines"
 
+    @property
+    def clock(self) -> str:
+        """Newest arrival of each batch."""
+        return f"{self.partials}_clock"
+
 
 ALERT_SCHEMA = (
     "device_id long, sensor_id string, t5 timestamp_ntz, rh_bad boolean, co_bad boolean, "
@@ -223,9 +222,12 @@ def _bucket_partials(rows: DataFrame) -> DataFrame:
     return rows.groupBy("device_id", "t5").agg(*aggs)
 
 
-def final_buckets(spark: SparkSession, partials_path: str) -> DataFrame:
-    """5-minute means per board, channel and bucket from all partial sums."""
+def final_buckets(spark: SparkSession, partials_path: str, since: datetime.datetime | None = None) -> DataFrame:
+    """5-minute means per board, channel and bucket from all partial sums, of
+    buckets that start at ``since`` or later."""
     p = _held(spark, partials_path, PARTIAL_SCHEMA)
+    if since is not None:
+        p = p.filter(F.col("t5") >= F.lit(since).cast("timestamp_ntz"))
     names = CONTEXT_MEANS + CHANNELS
     aggs = [F.try_divide(F.sum(f"{n}__s"), F.sum(f"{n}__c").cast("double")).alias(n) for n in names]
     wide = p.groupBy("device_id", "t5").agg(*aggs)
@@ -252,17 +254,25 @@ def resample_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
         late = b.filter(F.col("_late")).groupBy("device_id").agg(F.count(F.lit(1)).alias("n_late"))
         overwrite_partitions(late.withColumn("batch_id", F.lit(batch_id)), paths.late, ["batch_id"])
         record_lines(b, paths.lines, batch_id)
-        clock = batch.agg(F.max("ingested_at")).first()[0]
+        oldest, clock = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     finally:
         b.unpersist()
-    if clock is not None:
-        raise_alerts(spark, paths, batch_id, clock - lateness)
+    if clock is None:
+        return
+    clocks = _held(spark, paths.clock, "clock timestamp_ntz, batch_id int").filter(F.col("batch_id") < batch_id)
+    before = clocks.agg(F.max("clock")).first()[0]
+    # Older buckets were closed before and have no new rows in this batch.
+    since = None if before is None else min(before, oldest) - lateness - datetime.timedelta(minutes=5)
+    raise_alerts(spark, paths, batch_id, clock - lateness, since)
+    row = spark.createDataFrame([(clock, batch_id)], "clock timestamp_ntz, batch_id int")
+    overwrite_partitions(row, paths.clock, ["batch_id"])
 
 
-def raise_alerts(spark: SparkSession, paths: ResampleStreamPaths, batch_id: int, closed_before) -> None:
+def raise_alerts(spark: SparkSession, paths: ResampleStreamPaths, batch_id: int, closed_before, since=None) -> None:
     """Alerts for buckets whose end lies before ``closed_before`` (None: all
-    buckets) and that have not alerted in an earlier batch."""
-    final = final_buckets(spark, paths.partials)
+    buckets) and that have not alerted in an earlier batch. Buckets that start
+    before ``since`` are not looked at again."""
+    final = final_buckets(spark, paths.partials, since)
     if closed_before is not None:
         end = F.timestamp_add("MINUTE", F.lit(5), F.col("t5"))
         final = final.filter(end < F.lit(closed_before).cast("timestamp_ntz"))

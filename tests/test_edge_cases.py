@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorspark.functions.columns import parse_number, run_start
+from sensorspark.functions.columns import event_time, parse_number, run_start
 from sensorspark.operators import analytics, diagnostics, features, profile, quality, supervised
 from sensorspark.plans import forecasting, series
 from sensorspark.plans.pipeline import SensorPipeline
@@ -235,3 +235,24 @@ def test_next_bucket_forecast_uses_the_latest_bucket(spark, data_root):
         x = [*own.iloc[-1][CONTEXT_MEANS], res[-1], *(res[-1 - k] for k in LAGS)]
         assert r.last_t5 == own.t5.iloc[-1]
         np.testing.assert_allclose(r.yhat, m.intercept + np.dot(m.coef, np.array(x, float)), rtol=1e-9)
+
+
+def test_event_time_takes_the_logged_decimal(spark):
+    df = spark.createDataFrame([(1.001,), (8.29,), (1.0009,), (float("nan"),), (None,)], "s double")
+    got = [r[0] for r in df.select(event_time(F.lit(T0).cast("timestamp_ntz"), "s")).collect()]
+    assert got == [T0 + dt.timedelta(milliseconds=m) for m in (1001, 8290, 1000)] + [None, None]
+
+
+def test_unit_root_counts_of_short_and_empty_series(spark):
+    rows = [("none", T0, None), ("one", T0, 1.0), *[("flat", t, 2.0) for t in ticks(6)]]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    got = {r.k: (r.nobs, r.stat, r.p_value) for r in diagnostics.dickey_fuller(df, ["k"], "ts", "v").collect()}
+    assert got == {"none": (None, None, None), "one": (0, None, None), "flat": (5, None, None)}
+
+
+def test_partial_autocorrelation_leaves_out_constant_series(spark):
+    rows = [("flat", t, 2.0) for t in ticks(9)] + [("saw", t, float(i % 3)) for i, t in enumerate(ticks(9))]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    r = diagnostics.acf(df, ["k"], "ts", "v", max_lag=20)
+    assert {(x.k, x.acf is None) for x in r.collect()} == {("flat", True), ("saw", False)}
+    assert [(x.k, x.lag) for x in diagnostics.pacf(r, ["k"]).orderBy("lag").collect()] == [("saw", k) for k in (1, 2, 3, 4)]

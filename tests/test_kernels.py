@@ -11,7 +11,7 @@ from sensorspark.kernels.gru import Shapes, init_params
 from sensorspark.kernels.stl import default_spans, stl
 from sensorspark.kernels.unitroot import adf, mackinnon_p
 from sensorspark.operators import diagnostics, metrics, models
-from sensorspark.operators.sequence import fit_gru, gradient_check, predict_gru
+from sensorspark.operators.sequence import fit_gru, gradient_check, predict_gru, sequence_blocks
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -103,22 +103,61 @@ def test_gru_gradient_check():
     assert Shapes(19).size == 21390
 
 
-def test_gru_learns_phase_shifted_sines(spark):
+KEYS = ["k", "split"]
+
+
+def sine_blocks(spark, steps, rows_per_block, n=600):
+    """Three phase-shifted noisy sines, the last fifth of them for validation."""
     rng = np.random.default_rng(8)
-    n, steps = 600, 12
-    t = np.arange(n + steps + 1)
-    base = np.stack([np.sin(2 * np.pi * t / 20 + k) for k in range(3)], axis=1) + 0.05 * rng.standard_normal((len(t), 3))
-    xs = np.stack([base[i : i + steps] for i in range(n)])
-    ys = np.stack([base[i + steps] for i in range(n)])
-    rows = [(i, x.tolist(), y.tolist()) for i, (x, y) in enumerate(zip(xs, ys))]
-    df = spark.createDataFrame(rows, "i long, x array<array<double>>, y array<double>")
-    train, val = df.filter("i < 480"), df.filter("i >= 480")
-    model = fit_gru(spark, train, val, n_in=3, n_out=3, hidden=16, dense=16, epochs=8, batch=32, patience=3)
+    t = np.arange(n + 1)
+    base = np.stack([np.sin(2 * np.pi * t / 20 + k) for k in range(3)], axis=1) + 0.05 * rng.standard_normal((n + 1, 3))
+    names = ["a", "b", "c", "next_a", "next_b", "next_c"]
+    rows = [(1, "train" if i < 480 else "val", T0 + dt.timedelta(minutes=5 * i), *map(float, [*base[i], *base[i + 1]])) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, split string, ts timestamp_ntz, " + ", ".join(f"{c} double" for c in names))
+    return base, sequence_blocks(df, KEYS, "ts", names[:3], names[3:], steps, rows_per_block).persist()
+
+
+def fit_sines(blocks, epochs):
+    train, val = blocks.filter("split = 'train'"), blocks.filter("split = 'val'")
+    return fit_gru(train, val, KEYS, n_in=3, n_out=3, length=12, hidden=16, dense=16, epochs=epochs, batch=32)
+
+
+def test_gru_learns_phase_shifted_sines(spark):
+    base, blocks = sine_blocks(spark, 12, 4096)
+    model = fit_sines(blocks, epochs=8)
     assert model.history[-1]["val_loss"] < model.history[0]["val_loss"]
-    pred = predict_gru(val, model).collect()
-    rmse = np.sqrt(np.mean([(np.array(r.yhat) - np.array(r.y)) ** 2 for r in pred]))
-    persist = np.sqrt(np.mean((xs[480:, -1] - ys[480:]) ** 2))
-    assert rmse < persist
+    pred = predict_gru(blocks.filter("split = 'val'"), KEYS, model).orderBy("end_ts").collect()
+    ends = [(r.end_ts - T0) // dt.timedelta(minutes=5) for r in pred]
+    assert ends == list(range(480 + 11, 599))
+    y = np.array([r.y for r in pred])
+    assert np.allclose(y, base[np.array(ends) + 1], atol=1e-6)
+    rmse = np.sqrt(np.mean((np.array([r.yhat for r in pred]) - y) ** 2))
+    assert rmse < np.sqrt(np.mean((base[ends] - y) ** 2))
+
+
+def test_blocks_hold_the_samples_of_the_whole_series(spark):
+    """Blocks of 16 and of 4,096 rows give the same windows and predictions."""
+    model = None
+    results = []
+    for rows_per_block in (16, 4096):
+        _, blocks = sine_blocks(spark, 12, rows_per_block)
+        model = model or fit_sines(blocks, epochs=1)
+        results.append([(r.end_ts, r.y, r.yhat) for r in predict_gru(blocks, KEYS, model).orderBy("end_ts").collect()])
+    few, many = results
+    assert len(few) == len(many) == (480 - 12) + (120 - 12)
+    for a, b in zip(few, many):
+        assert a[:2] == b[:2] and np.allclose(a[2], b[2])
+
+
+def test_the_layout_of_the_input_does_not_change_the_model(spark):
+    _, blocks = sine_blocks(spark, 12, 64)
+    one, seven = (fit_sines(blocks.repartition(n), epochs=2).weights for n in (1, 7))
+    assert np.array_equal(one, seven)
+
+
+def test_blocks_shorter_than_a_window_are_refused(spark):
+    with pytest.raises(ValueError):
+        sine_blocks(spark, 12, 11)
 
 
 def test_forest_backtest_beats_the_mean_on_held_out_rows(spark, scratch_dir):

@@ -163,3 +163,32 @@ def test_partition_rewrite_drops_days_without_rows(spark, small, scratch_dir):
     write_series_partitions(shorter, path, boards=spark.createDataFrame([(last.device_id,)], "device_id long"))
     assert shorter.count() < series.count()
     assert read_series_partitions(spark, path).count() == shorter.count()
+
+
+def test_current_table_keeps_its_partitions_and_honours_empty_uploads(spark, scratch_dir):
+    """Files made up for the test: the table has as many folders for 30 files as
+    it may have for any number, and an empty re-upload removes its file."""
+    folder, target = f"{scratch_dir}/landing", f"{scratch_dir}/current"
+    os.makedirs(folder)
+    for n in range(30):
+        row = made_up_reading(n, 2, "2024-05-01 01:00") | {"file": f"lab/b1/{n}.csv"}
+        pd.DataFrame([row]).to_parquet(f"{folder}/{n:02d}.parquet", index=False, coerce_timestamps="us")
+    ls.upsert_current(spark, folder, target, f"{scratch_dir}/ck", max_files=11, buckets=4)
+    assert len([f for f in os.listdir(target) if f.startswith("bucket=")]) == 4
+    schema = spark.read.parquet(folder).select(*READING_COLUMNS).schema
+    assert ls.read_current(spark, target, schema).count() == 30
+    manifest = pd.DataFrame({"path": ["lab/b1/7.csv"], "upload_id": [99], "uploaded_at": [pd.Timestamp("2024-05-02")]})
+    uploads = spark.createDataFrame(manifest, "path string, upload_id long, uploaded_at timestamp_ntz")
+    left = {r.file for r in ls.read_current(spark, target, schema, uploads).collect()}
+    assert len(left) == 29 and "lab/b1/7.csv" not in left
+
+
+def test_batches_alert_as_often_as_one_pass(spark, small, scratch_dir):
+    readings = read_landing(spark, small, "readings")
+    land_by_upload(spark, readings, f"{scratch_dir}/landing")
+    alerts = []
+    for name, max_files in (("many", 4), ("one", None)):
+        paths = ls.ResampleStreamPaths(*(f"{scratch_dir}/{name}/{n}" for n in ("partials", "late", "alerts", "ck")))
+        ls.resample_stream(spark, f"{scratch_dir}/landing", paths, max_files=max_files)
+        alerts.append({(r.device_id, r.sensor_id, r.t5) for r in ls.read_alerts(spark, paths).collect()})
+    assert alerts[0] and alerts[0] == alerts[1]
