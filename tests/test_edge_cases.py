@@ -253,6 +253,7 @@ def test_unit_root_counts_of_short_and_empty_series(spark):
 def test_partial_autocorrelation_leaves_out_constant_series(spark):
     rows = [("flat", t, 2.0) for t in ticks(9)] + [("saw", t, float(i % 3)) for i, t in enumerate(ticks(9))]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    df = df.union(spark.createDataFrame([("single", T0, 1.0)], df.schema))
     r = diagnostics.acf(df, ["k"], "ts", "v", max_lag=20)
     assert {(x.k, x.acf is None) for x in r.collect()} == {("flat", True), ("saw", False)}
     assert [(x.k, x.lag) for x in diagnostics.pacf(r, ["k"]).orderBy("lag").collect()] == [("saw", k) for k in (1, 2, 3, 4)]
