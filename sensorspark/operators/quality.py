@@ -76,8 +76,8 @@ def exact_quantiles(
     per measure and p, a bracket [a, b] that must contain the answer (its
     rank error is at most n / accuracy, and the bracket is widened by five
     times that). A second pass counts the values below a and ranks only the
-    values inside the bracket, about 10 n / accuracy of them, to pick the one
-    whose rank is ceil(p * n). Returns (keys, measure, p, value).
+    distinct values inside the bracket, about 10 n / accuracy at most, to pick
+    the one that covers rank ceil(p * n). Returns (keys, measure, p, value).
     """
     margin = 5.0 / accuracy
     long = _long_values(df, cols, keys)
@@ -109,9 +109,13 @@ def exact_quantiles(
     joined = long.join(F.broadcast(tgt) if not keys else tgt, [*keys, "measure"])
     below = joined.groupBy(*keys, "measure", "p").agg(F.count_if(F.col("value") < F.col("a")).alias("n_below"))
     inside = joined.filter(F.col("value").between(F.col("a"), F.col("b")))
-    w = Window.partitionBy(*keys, "measure", "p").orderBy("value")
-    ranked = inside.withColumn("r", F.row_number().over(w))
-    picked = ranked.join(below, [*keys, "measure", "p"]).filter(F.col("n_below") + F.col("r") == F.col("k"))
+    # Equal values are counted before they meet, so one that many rows share is
+    # a single row here.
+    counted = inside.groupBy(*keys, "measure", "p", "k", "value").agg(F.count(F.lit(1)).alias("c"))
+    up_to = F.sum("c").over(Window.partitionBy(*keys, "measure", "p").orderBy("value"))
+    ranked = counted.withColumn("r", up_to).join(below, [*keys, "measure", "p"])
+    last = F.col("n_below") + F.col("r")
+    picked = ranked.filter((last >= F.col("k")) & (last - F.col("c") < F.col("k")))
     return picked.select(*keys, "measure", "p", "value")
 
 
