@@ -67,6 +67,14 @@ def test_packing_is_gapless_and_tight(documents):
     assert set(rows["doc_id"]) == set(range(len(ODD)))
 
 
+def test_packed_sequences_hold_the_token_ids(documents):
+    encode = vocabularies.byte_encoder(vocabularies.tokenizer_file("byte_bpe_50k.json"))
+    whole = packing.token_pieces(documents, lambda: encode, 2, 10**6).toPandas().set_index("doc_id")["ids"]
+    rows = packing.pack_documents(documents, capacity=64).toPandas().sort_values(["doc_id", "piece"])
+    assert (rows["ids"].map(len) == 4 * rows["length"]).all()
+    assert rows.groupby("doc_id")["ids"].agg(lambda v: b"".join(map(bytes, v))).to_dict() == whole.map(bytes).to_dict()
+
+
 def test_token_files_hold_the_library_ids(spark, documents, scratch_dir):
     from tokenizers import Tokenizer
 
