@@ -3,8 +3,10 @@
 Text of an article sits on few tag paths, and has more characters and more
 punctuation per text node there than menus or notices have on theirs. Both
 ratios are summed up per root-to-leaf path, smoothed over neighbouring paths,
-fused, and compared with a threshold. The paths above it choose the part of
-the page that holds the article.
+fused, and compared with a threshold. The paths above it are the article's;
+what lies in the same elements, such as titles and lists, belongs to it. Tags
+and class names only help: they mark menus, adverts and the like, and widen an
+article to its ``article`` or ``main`` element.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,53 +49,79 @@ _SCOPES = frozenset("ul ol dl table body article main section div blockquote".sp
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？]")
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    """Whether an element holds menus, adverts, forms, comments and the like."""
+#: Elements that text can stand in beside other elements.
+_CONTAINERS = frozenset("html body main article section div td th center form fieldset".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Block(NamedTuple):
+    """A run of text: its tag path, the numbers of the asides around it, and
+    whether most of it is link text."""
+
+    path: tuple[str, ...]
+    asides: tuple[int, ...]
+    linked: bool
+    text: str
+
+
+class Aside(NamedTuple):
+    """An element that seems to hold menus, adverts, forms, comments and the
+    like. One that ``may_wrap`` is sometimes put around a whole page."""
+
+    may_wrap: bool
+    titles: list[str]
+
+
+def _aside(tag: str, attributes: str) -> Aside | None:
     if tag in _ASIDE:
-        return True
+        return Aside(tag in ("form", "fieldset"), [])
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return None
+    found = None
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return Aside(False, [])
         if name == "role" and value.lower() in _ASIDE_ROLES:
-            return True
+            return Aside(value.lower() == "form", [])
         if name in ("class", "id"):
             words = set(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower().replace("-", " ").replace("_", " ").split())
             if words & _ASIDE_WORDS and not words & _CONTENT_WORDS:
-                return True
-    return False
+                found = Aside(True, [])
+    return found
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], int, str]]:
-    """The page's blocks of text outside asides: tag path, number of the
-    enclosing article (0: none) and text."""
-    open_tags: list[tuple[str, bool, int]] = []
-    blocks: list[tuple[tuple[str, ...], int, str]] = []
+def text_blocks(page: str) -> tuple[list[Block], list[Aside]]:
+    """The page's blocks of text and its asides."""
+    open_tags: list[tuple[str, int | None]] = []
+    blocks: list[Block] = []
+    asides: list[Aside] = []
     held: list[str] = []
     path: tuple[str, ...] = ()
-    asides = articles = at = 0
+    at = links = linked = 0
 
     def close() -> None:
+        nonlocal linked
         text = " ".join("".join(held).split())
         if text:
-            blocks.append((path, next((a for _, _, a in reversed(open_tags) if a), 0), text))
+            blocks.append(Block(path, tuple(a for _, a in open_tags if a is not None), 2 * linked > len(text), text))
         held.clear()
+        linked = 0
 
     def end(position: int) -> None:
-        nonlocal asides
-        if any(t not in _INLINE for t, _, _ in open_tags[position:]):
+        nonlocal links
+        if any(t not in _INLINE or a is not None for t, a in open_tags[position:]):
             close()
-        asides -= sum(aside for _, aside, _ in open_tags[position:])
+        links -= sum(t == "a" for t, _ in open_tags[position:])
         del open_tags[position:]
 
     def add(text: str) -> None:
-        nonlocal path
-        if not asides and text:
+        nonlocal path, linked
+        if text:
             if not held:
-                path = tuple(t for t, _, _ in open_tags if t not in _INLINE)
+                path = tuple(t for t, _ in open_tags if t not in _INLINE)
             held.append(html.unescape(text) if "&" in text else text)
+            linked += len(text) if links else 0
 
     for m in _MARKUP.finditer(page):
         add(page[at : m.start()])
@@ -115,48 +144,65 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], int, str]]:
                     break
             close()
         if tag not in _VOID and not m[4].endswith("/"):
-            aside = _is_aside(tag, m[4])
+            if tag in ("h1", "main"):
+                for _, a in open_tags:
+                    if a is not None:
+                        asides[a].titles.append(tag)
+            aside = _aside(tag, m[4])
             if aside:
                 close()
-            asides += aside
-            articles += tag in ("article", "main")
-            open_tags.append((tag, aside, articles if tag in ("article", "main") else 0))
+                asides.append(aside)
+            links += tag == "a"
+            open_tags.append((tag, len(asides) - 1 if aside else None))
     add(page[at:])
     close()
-    return blocks
+    return blocks, asides
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], int, str]]) -> dict[tuple, float]:
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """The fused ratio of each path, smoothed over its neighbours on the page."""
-    totals: dict[tuple, list[float]] = {}
-    for path, article, text in blocks:
-        t = totals.setdefault((path, article), [0, 0, 0])
+    totals: dict[tuple[str, ...], list[float]] = {}
+    for block in blocks:
+        t = totals.setdefault(block.path, [0, 0, 0])
         t[0] += 1
-        t[1] += len(text)
-        t[2] += len(_PUNCTUATION.findall(text))
+        t[1] += len(block.text)
+        t[2] += len(_PUNCTUATION.findall(block.text))
     n, chars, marks = np.array(list(totals.values()), float).T
     smooth = lambda v: np.convolve(np.pad(v, 1, "edge"), [0.25, 0.5, 0.25], "valid") if len(v) > 2 else v
     return dict(zip(totals, smooth(chars / n) * (1 + smooth(marks / n))))
 
 
+def _article_element(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the element whose text belongs together with ``path``: the
+    innermost ``article`` or ``main``, or else the nearest container."""
+    for i in range(len(path) - 1, -1, -1):
+        if path[i] in ("article", "main"):
+            return path[: i + 1]
+    return path if path and path[-1] in _CONTAINERS else path[:-1]
+
+
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by one space."""
-    blocks = text_blocks(page)
+    blocks, _ = text_blocks(page)
     if not blocks:
         return ""
     scores = path_scores(blocks)
     threshold = float(np.std(list(scores.values()))) if len(scores) > 1 else 0.0
-    weight: dict[int, float] = {}
-    for path, article, text in blocks:
-        if scores[path, article] >= threshold:
-            weight[article] = weight.get(article, 0) + len(text)
-    marked = {a: w for a, w in weight.items() if a}
-    if marked or any(a for _, a, _ in blocks):
-        best = max(marked, key=marked.get) if marked else next(a for _, a, _ in blocks if a)
-        return " ".join(text for _, article, text in blocks if article == best)
-    # without a marked article: what shares its enclosing element with the paths above the threshold
-    parents = {path[:-1] for path, _, _ in blocks if scores[path, 0] >= threshold}
-    return " ".join(text for path, _, text in blocks if scores[path, 0] >= threshold or path[:-1] in parents)
+    blocks = [b for b in blocks if not b.asides]
+    if not blocks:
+        return ""
+    threshold = min(threshold, max(scores[b.path] for b in blocks))
+    elements = {_article_element(b.path) for b in blocks if scores[b.path] >= threshold}
+    kept: list[str] = []
+    after = False
+    for b in reversed(blocks):
+        element = next((b.path[:i] for i in range(len(b.path) + 1) if b.path[:i] in elements), None)
+        marked = element and element[-1] in ("article", "main")
+        inside = element is not None and (marked or not b.linked)
+        after = scores[b.path] >= threshold or inside or after and b.path[-1:] and b.path[-1] in _HEADINGS
+        if after:
+            kept.append(b.text)
+    return " ".join(reversed(kept))
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

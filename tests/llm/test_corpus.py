@@ -157,6 +157,14 @@ def test_main_text_leaves_out_the_rest():
     assert page_text.main_text("") == page_text.main_text("<nav>x</nav>") == ""
 
 
+LONG = "Rain fell on the hills, and the river rose by noon. " * 6
+
+
+def test_paths_choose_the_article_without_article_tags():
+    page = f"<body><div><ul><li><a>Home</a><li><a>News</a></ul></div><div><section><h2>Rain</h2><p>{LONG}</p><ul><li>One</ul></section></div><div><span>Imprint</span></div>"
+    assert page_text.main_text(page) == f"Rain {LONG}One"
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     for query, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.toxic_documents, "toxic", 0.93)):
