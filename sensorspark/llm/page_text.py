@@ -174,9 +174,9 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 
 def _article_element(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path of the element whose text belongs together with ``path``: the
-    innermost ``article`` or ``main``, or else the nearest container."""
-    for i in range(len(path) - 1, -1, -1):
-        if path[i] in ("article", "main"):
+    outermost ``article`` or ``main``, or else the nearest container."""
+    for i, tag in enumerate(path):
+        if tag in ("article", "main"):
             return path[: i + 1]
     return path if path and path[-1] in _CONTAINERS else path[:-1]
 

@@ -165,6 +165,13 @@ def test_paths_choose_the_article_without_article_tags():
     assert page_text.main_text(page) == f"Rain {LONG}One"
 
 
+def test_split_and_nested_articles_are_whole():
+    split = f"<body><nav>Menu</nav><article><h2>One</h2><p>{LONG}</p></article><article><h2>Two</h2><p>{LONG}{LONG}</p></article>"
+    assert page_text.main_text(split) == f"One {LONG}Two {LONG}{LONG}".strip()
+    nested = f"<body><nav>Menu</nav><main><h1>Title</h1><p>Lead.</p><article><p>{LONG}</p></article></main><footer>End</footer>"
+    assert page_text.main_text(nested) == f"Title Lead. {LONG}".strip()
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     for query, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.toxic_documents, "toxic", 0.93)):
