@@ -172,6 +172,20 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return dict(zip(totals, smooth(chars / n) * (1 + smooth(marks / n))))
 
 
+def outside_asides(blocks: list[Block], asides: list[Aside], content: set[tuple[str, ...]]) -> list[Block]:
+    """The blocks that are in no aside. An element around most of the text on
+    the ``content`` paths is a wrapper of the page, not an aside, if it also
+    holds the title, or if no such text, title or article is left outside."""
+    chosen = [b for b in blocks if b.path in content]
+    marked = chosen + [b for b in blocks if not {"h1", "main", "article"}.isdisjoint(b.path)]
+    total, wrappers = sum(len(b.text) for b in chosen), set()
+    for i, aside in enumerate(asides):
+        if aside.may_wrap and 2 * sum(len(b.text) for b in chosen if i in b.asides) > total:
+            if aside.titles or all(set(b.asides) - wrappers for b in marked):
+                wrappers.add(i)
+    return [b for b in blocks if wrappers.issuperset(b.asides)]
+
+
 def _article_element(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path of the element whose text belongs together with ``path``: the
     outermost ``article`` or ``main``, or else the nearest container."""
@@ -183,12 +197,12 @@ def _article_element(path: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by one space."""
-    blocks, _ = text_blocks(page)
+    blocks, asides = text_blocks(page)
     if not blocks:
         return ""
     scores = path_scores(blocks)
     threshold = float(np.std(list(scores.values()))) if len(scores) > 1 else 0.0
-    blocks = [b for b in blocks if not b.asides]
+    blocks = outside_asides(blocks, asides, {p for p, score in scores.items() if score >= threshold})
     if not blocks:
         return ""
     threshold = min(threshold, max(scores[b.path] for b in blocks))

@@ -172,6 +172,14 @@ def test_split_and_nested_articles_are_whole():
     assert page_text.main_text(nested) == f"Title Lead. {LONG}".strip()
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'"])
+def test_wrappers_of_a_page_are_no_asides(wrapper):
+    inner = f"<nav>Menu</nav><article><h1>Title</h1><p>{LONG}</p></article><button>Send</button><div class='sidebar'>More</div>"
+    assert page_text.main_text(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}><footer>End</footer>") == f"Title {LONG}".strip()
+    comments = f"<body><article><h1>Title</h1><p>{LONG}</p></article><div class='comments'><p>{LONG * 3}</p></div>"
+    assert page_text.main_text(comments) == f"Title {LONG}".strip()
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     for query, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.toxic_documents, "toxic", 0.93)):
