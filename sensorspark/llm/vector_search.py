@@ -5,8 +5,10 @@ them to equal length, and queries are scaled to it; the nearest vector is then
 the one at the smallest distance. Each table cuts a few Gaussian projections
 into cells. A query knows with what probability a neighbour lies in each cell
 and visits the cells in that order, until the probabilities add up to the
-wanted success. What the tables find is merged and ranked by the exact inner
-product of the original vectors.
+wanted success. How close its neighbours are at least, it knows from a sample.
+What the tables find is merged and ranked by the exact inner product of the
+original vectors. A query that found less than the sample alone holds is
+compared with all vectors.
 """
 
 from __future__ import annotations
@@ -55,13 +57,13 @@ class StableTables:
         cell = np.floor((self._project(vectors, rest) + self.shift) / self.width).astype(np.int64) + self.cells // 2
         return np.clip(cell, 0, self.cells - 1) @ self.cells ** np.arange(self.shift.shape[1])
 
-    def chances(self, queries: np.ndarray, closeness: float) -> np.ndarray:
+    def chances(self, queries: np.ndarray, closeness: np.ndarray) -> np.ndarray:
         """The probability of each bucket of each table to hold a vector whose
-        cosine with the query is ``closeness``."""
+        cosine with the query is the query's ``closeness``."""
         length = np.sqrt((queries**2).sum(axis=1, keepdims=True))
-        at = self._project(queries / length * self.longest, np.zeros(len(queries))) * closeness
+        at = self._project(queries / length * self.longest, np.zeros(len(queries))) * closeness[:, None, None]
         edges = (np.arange(1, self.cells) - self.cells // 2) * self.width
-        z = (edges - self.shift[None, :, :, None] - at[..., None]) / math.sqrt(max(1e-6, 1 - closeness**2))
+        z = (edges - self.shift[None, :, :, None] - at[..., None]) / np.sqrt(np.maximum(1e-6, 1 - closeness**2))[:, None, None, None]
         below = 0.5 * (1 + np.tanh(math.sqrt(2 / math.pi) * (z + 0.044715 * z**3)))
         ends = [np.zeros_like(below[..., :1]), below, np.ones_like(below[..., :1])]
         cell = np.diff(np.concatenate(ends, axis=-1), axis=-1)
@@ -119,8 +121,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2,
     """``query_id, rank, vec_id, score``: per query the ``k`` vectors found with
     the largest inner product, without the query itself, ties to the smaller id.
 
-    Both inputs hold ``vec_id, embedding``. How close neighbours usually are is
-    estimated on up to ``sample`` vectors; all vectors are indexed. Vectors
+    Both inputs hold ``vec_id, embedding``. How close a query's neighbours are
+    at least is taken from ``sample`` vectors; all vectors are indexed. Vectors
     that are null, zero, not finite or of an unusual length take no part.
     """
     ws = Workspace(vectors.sparkSession)
@@ -131,13 +133,26 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2,
     valid, asked = (df.filter(F.size("embedding") == usual["n"]) for df in (valid, asked))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     longest = math.sqrt(valid.agg(F.max(squares)).first()[0]) * (1 + 1e-9)
-    seen = matrix(valid.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow().column("embedding"))
-    some = seen[:200] / np.sqrt((seen[:200] ** 2).sum(axis=1, keepdims=True))
-    closest = np.sort(some @ seen.T / longest, axis=1)[:, ::-1]
-    closeness = float(np.clip(np.median(closest[:, min(k, len(seen) - 1)]), 0, 0.999))
+    seen = valid.orderBy(F.xxhash64("vec_id")).limit(max(sample, k + 1)).toArrow()
+    seen_ids, seen = seen.column("vec_id").to_numpy(), matrix(seen.column("embedding"))
     index = StableTables.draw(usual["n"], longest, tables, projections)
     each = 1 - (1 - success) ** (1 / tables)
 
+    def expected(queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many neighbours each query has at least, up to ``k``, and the
+        score that the last of them reaches at least."""
+        scores = np.where(ids[:, None] == seen_ids, -np.inf, queries @ seen.T)
+        n = np.minimum(k, np.isfinite(scores).sum(axis=1))
+        ranked = -np.sort(-scores, axis=1)
+        return n, ranked[np.arange(len(n)), np.maximum(n, 1) - 1]
+
+    def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                n, least = expected(matrix(part.column("embedding")), part.column("vec_id").to_numpy())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(n), pa.array(least)], ["vec_id", "embedding", "n", "least"])
+
     def place(query: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -145,11 +160,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2,
                     part = batch.slice(at, 512)
                     rows = matrix(part.column("embedding"))
                     if query:
-                        row, table, key = np.nonzero(visited(index.chances(rows, closeness), each))
+                        closeness = part.column("least").to_numpy() / longest / np.sqrt((rows**2).sum(axis=1))
+                        row, table, key = np.nonzero(visited(index.chances(rows, np.clip(closeness, 0, 0.999)), each))
                     else:
                         keys = index.keys(rows)
                         row, table, key = np.repeat(np.arange(len(keys)), tables), np.tile(np.arange(tables), len(keys)), keys.ravel()
-                    took = part.take(pa.array(row))
+                    took = part.select(["vec_id", "embedding"]).take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(table.astype(np.int32)), pa.array(key), pa.array(np.full(len(row), query)), *took.columns], ["table", "key", "query", "id", "embedding"])
 
         return run
@@ -159,10 +175,23 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2,
     sizes = placed.groupBy("table", "key").agg(F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias("parts"))
     sizes = ws.materialize("sizes", sizes)
     stored = placed.join(sizes, ["table", "key"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    probes = asked.mapInArrow(place(True), schema).join(sizes, ["table", "key"])
-    probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = by_key(stored.unionByName(probes), ["table", "key", "part"], lambda rows: _search(rows, k), _FOUND)
-    return by_key(found, ["query_id"], lambda rows: _merge(rows, k), "query_id long, rank int, vec_id long, score double")
+    asked = ws.materialize("queries", asked.mapInArrow(expect, f"vec_id long, embedding {asked.schema['embedding'].dataType.simpleString()}, n long, least double"))
+
+    def look_up(stored: DataFrame, probes: DataFrame) -> DataFrame:
+        probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        found = by_key(stored.unionByName(probes), ["table", "key", "part"], lambda rows: _search(rows, k), _FOUND)
+        return by_key(found, ["query_id"], lambda rows: _merge(rows, k), "query_id long, rank int, vec_id long, score double")
+
+    found = ws.materialize("found", look_up(stored, asked.mapInArrow(place(True), schema).join(sizes, ["table", "key"])))
+    reached = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("last"))
+    short = F.coalesce("found", F.lit(0)) < F.col("n")
+    short |= F.col("last") < F.col("least") - 1e-9 * (1 + F.abs("least"))
+    lacking = ws.materialize("lacking", asked.join(reached, "vec_id", "left").filter(short).select(F.lit(True).alias("query"), F.col("vec_id").alias("id"), "embedding"))
+    if lacking.isEmpty():
+        return found
+    # every vector is in one bucket of the first table
+    more = look_up(stored.filter("table = 0"), lacking.crossJoin(F.broadcast(sizes.filter("table = 0"))))
+    return found.join(lacking.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(more)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,18 @@ def test_search_recall_and_scores(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_search_is_complete_beside_copies_and_in_small_tables(spark):
+    rng = np.random.default_rng(8)
+    copies = np.repeat(rng.normal(size=(20, 32)), 40, axis=0) + rng.normal(size=(800, 32)) * 0.01
+    for rows, asked in ((np.concatenate([rng.normal(size=(400, 32)), copies]), 100), (rng.normal(size=(21, 32)), 21)):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+        found = vector_search.search(df, df.filter(f"vec_id < {asked}")).toPandas().groupby("query_id")["vec_id"].agg(set)
+        for q in range(asked):
+            scores = rows @ rows[q]
+            scores[q] = -np.inf
+            assert found[q] == set(np.argsort(-scores)[:20].tolist())
+
+
 def test_main_text_leaves_out_the_rest():
     page = """<body><nav>Menu</nav><div class="cookie-notice">We use cookies.</div><article><h1>Tea &amp; <b>to</b>ast</h1>
     <p>One, two.<p>Three<br>four.<script>"</p>"</script><div class="comments"><p>Bad.</div></article><aside>More</aside><footer>End</footer>"""
