@@ -31,9 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = minhash.near_duplicates(docs, shingle=5, percent=80).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates. Rows that repeat a
+    ``doc_id`` with the same text are one document; with another text they are
+    documents of their own."""
+    rows = docs.withColumn("_row", F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # numbered in the order of doc_id, so the smallest one of a group is kept
+        rows = docs.dropDuplicates(["doc_id", "text"]).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        rows = Workspace(spark).materialize("rows", rows.withColumn("_row", F.monotonically_increasing_id()))
+    found = minhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    copies = found.filter("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

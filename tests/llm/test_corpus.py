@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sensorspark.llm import byte_pairs, minhash, packing, page_text, quality, token_files, toxicity, vector_dedup, vector_search, vocabularies, warc
 
 ODD = [None, "", " ", "a  b\n \nc", "idiot", "É" * 40, "<|endoftext|> x", "漢字 かな\t12", "word " * 5000, "a b", "a b"]
@@ -119,6 +120,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), c) for s, c in zip(sets, component)]
 
 
+def test_repeated_rows_are_one_document(spark):
+    a, b, c = ("one two three four five six", "red green blue black white grey", "up down left right in out")
+    rows = [(7, a), (7, a), (7, b), (3, b), (9, c), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_first_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, b), (7, a), (9, c), (9, None)], key=str)
+
+
 def _vectors(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(150, 32))
