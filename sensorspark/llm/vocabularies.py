@@ -42,7 +42,7 @@ def rank_encoder(path: str) -> Encode:
     return lambda words: [encoding.encode_ordinary(w) for w in words]
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """Byte-level vocabularies write a printable byte as its own character and
     the n-th other byte as character 256 + n."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -65,7 +65,7 @@ def byte_encoder(path: str) -> Encode:
 
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
-    symbol, vocab = _byte_of_symbol(), model["vocab"]
+    symbol, vocab = byte_symbols(), model["vocab"]
     order = [*symbol, *_merged(model)]
     ranks = {bytes(map(symbol.__getitem__, token)): i for i, token in enumerate(order)}
     ids = [vocab[token] for token in order]
@@ -92,7 +92,7 @@ def word_end_encoder(path: str) -> Encode:
 
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
-    symbol, vocab, end = _byte_of_symbol(), model["vocab"], "</w>"
+    symbol, vocab, end = byte_symbols(), model["vocab"], "</w>"
     raw = lambda token: bytes(map(symbol.__getitem__, token.removesuffix(end))) + b"\xff" * token.endswith(end)
     order = [*(s + end for s in symbol if symbol[s] != 255), *symbol, *_merged(model)]
     ranks = {raw(token): i for i, token in enumerate(order)}
