@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,69 +40,80 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _LOOSE = re.compile(r"\s\s|^\s|\s$")
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the tokens at which both tokenizations end together. ``a``
     and ``b`` hold the ascending end offsets of all tokens; the last is equal."""
-    in_a, in_b = [], []
-    i = shift = 0
-    while i < len(a):
+    starts, stops, shifts = [], [], []
+    i, j, n = 0, 0, len(a)
+    while i < n:
+        # an irregular group: follow the token that ends first, up to a common end
+        while a[i] != b[j]:
+            if a[i] < b[j]:
+                i += 1
+            else:
+                j += 1
+        shift = j - i
+        starts.append(i)
+        shifts.append(shift)
         # a stretch of one-to-one groups: double the run while the ends agree
-        start, run = i, 1
-        while i < len(a) and a[i : i + run] == b[i + shift : i + shift + run]:
-            i, run = min(i + run, len(a)), 2 * run
+        i, run = i + 1, 1
+        while i < n and a[i : i + run] == b[i + shift : i + shift + run]:
+            i, run = i + run, 2 * run
         while run > 1:
             run //= 2
-            if i < len(a) and a[i : i + run] == b[i + shift : i + shift + run]:
-                i = min(i + run, len(a))
-        in_a.extend(range(start, i))
-        in_b.extend(range(start + shift, i + shift))
-        if i < len(a):
-            # one irregular group: follow the token that ends first
-            j = i + shift
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            in_a.append(i)
-            in_b.append(j)
-            i += 1
-            shift = j + 1 - i
-    return in_a, in_b
+            if i < n and a[i : i + run] == b[i + shift : i + shift + run]:
+                i += run
+        i = min(i, n)
+        stops.append(i)
+        j = i + shift
+    first, sizes = np.array(starts, np.int64), np.array(stops, np.int64) - np.array(starts, np.int64)
+    in_a = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return in_a, in_a + np.repeat(np.array(shifts, np.int64), sizes)
 
 
 class Tokenizers:
-    """Ids and bytes of words by a byte-level vocabulary of the tokenizers
-    library and by a sentencepiece model. Each word has a space before it."""
+    """Ids of words by a byte-level vocabulary and by a sentencepiece model, and
+    the bytes of each id. Each word has a space before it."""
 
     def __init__(self, byte_level: str, pieces: str):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        symbols = vocabularies.byte_symbols()
-        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size(with_added_tokens=False))]
-        self.a_bytes = [bytes(map(symbols.__getitem__, name)) for name in names]
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        encode = vocabularies.byte_encoder(byte_level)
+        self.encode = (lambda words: encode([" " + w for w in words]), lambda words: self.model.encode(words, num_threads=1))
+        tables = vocabularies.id_bytes(byte_level), [self._piece_bytes(i) for i in range(self.model.get_piece_size())]
+        self.lengths = [np.fromiter(map(len, t), np.int64, len(t)) for t in tables]
+        self.starts = [np.cumsum(n) - n for n in self.lengths]
+        self.signed = [f"{i}{sign}" for i in range(max(map(len, tables))) for sign in ",|;"]
+        self.pools = [np.frombuffer(b"".join(t), np.uint8) for t in tables]
 
     def _piece_bytes(self, i: int) -> bytes:
-        name = self.b.id_to_piece(i)
-        return bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
-
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Both tokenizations, and whether both give back a word's bytes."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1) if words else []
-        join_a, join_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        whole = [(" " + w).encode() == b"".join(map(join_a, x)) == b"".join(map(join_b, y)) for w, x, y in zip(words, a, b)]
-        return a, b, np.array(whole, bool)
-
-
-def _flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((x for ids in lists for x in ids), np.int64, int(sizes.sum())), sizes
+        name = self.model.id_to_piece(i)
+        return bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+
+    def ids(self, words: list[str], side: int, step: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of one side, and the word of each."""
+        flat, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), step):
+            found = self.encode[side](words[at : at + step])
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            flat.append(np.fromiter(chain.from_iterable(found), np.int64, int(sizes[-1].sum())))
+        return np.concatenate(flat), np.repeat(np.arange(len(words)), np.concatenate(sizes))
+
+    def both(self, words: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Ids and words of both sides, without the words of which the sides
+        don't hold the same bytes, and whether a word is whole. The byte level
+        always gives back a word's own bytes."""
+        sides = [self.ids(words, side) for side in (0, 1)]
+        sizes = [np.bincount(word, n[ids], len(words)) for (ids, word), n in zip(sides, self.lengths)]
+        whole = sizes[0] == sizes[1]
+        sides = [(ids[whole[word]], word[whole[word]]) for ids, word in sides]
+        data = [gather(p, s[ids], n[ids]) for (ids, _), p, s, n in zip(sides, self.pools, self.starts, self.lengths)]
+        differ = np.flatnonzero(data[0] != data[1])
+        if len(differ):
+            whole[np.repeat(sides[0][1], self.lengths[0][sides[0][0]])[differ]] = False
+            sides = [(ids[whole[word]], word[whole[word]]) for ids, word in sides]
+        return sides, whole
 
 
 def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +136,9 @@ def _products(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) ->
 
 @dataclass
 class AlignedWords:
-    """Alignment of distinct words. ``pairs`` are the distinct linked id pairs
-    as ``a << 32 | b``; word i has the entries ``first[i]:first[i + 1]`` of
+    """Alignment of distinct words. ``groups`` describes the groups of each, as
+    ``a1,a2|b1;`` with the ids of both sides. ``pairs`` are the distinct
+    linked id pairs as ``a << 32 | b``; word i has the entries ``first[i]:first[i + 1]`` of
     ``pair`` (numbers of pairs) and ``times`` (how often it holds each)."""
 
     sizes: np.ndarray
@@ -139,14 +152,11 @@ class AlignedWords:
 def align_words(words: list[str], tokenizers: Tokenizers) -> AlignedWords:
     """``sizes`` has a row per word: A tokens, B tokens, groups, links, and
     whether it has an alignment at all."""
-    a, b, whole = tokenizers.encode(words)
-    for i in np.flatnonzero(~whole).tolist():
-        a[i] = b[i] = []
-    (a_ids, n_a), (b_ids, n_b) = _flat(a), _flat(b)
-    lengths = [np.fromiter(map(len, t), np.int64, len(t)) for t in (tokenizers.a_bytes, tokenizers.b_bytes)]
-    a_last, b_last = (np.array(x, np.int64) for x in common_ends(np.cumsum(lengths[0][a_ids]).tolist(), np.cumsum(lengths[1][b_ids]).tolist()))
+    ((a_ids, a_word), (b_ids, b_word)), whole = tokenizers.both(words)
+    ends = [np.cumsum(n[ids]).tolist() for n, ids in zip(tokenizers.lengths, (a_ids, b_ids))]
+    a_last, b_last = common_ends(*ends)
     a_group, b_group = np.searchsorted(a_last, np.arange(len(a_ids))), np.searchsorted(b_last, np.arange(len(b_ids)))
-    word_of = np.repeat(np.arange(len(words)), n_a)[a_last]
+    word_of = a_word[a_last]
     n_links = np.bincount(a_group, minlength=len(a_last)) * np.bincount(b_group, minlength=len(a_last))
 
     # equal ids of a group are counted before they are paired
@@ -159,17 +169,18 @@ def align_words(words: list[str], tokenizers: Tokenizers) -> AlignedWords:
     key, times = _counted(word_of[sides[0][0][at_a]] * max(1, len(pairs)) + pair, sides[0][2][at_a] * sides[1][2][at_b])
     word, pair = np.divmod(key, max(1, len(pairs)))
 
-    names = []
-    for ids, last in ((a_ids, a_last), (b_ids, b_last)):
-        text, cuts = list(map(str, ids.tolist())), [0, *(last + 1).tolist()]
-        names.append([text[i] if j == i + 1 else ",".join(text[i:j]) for i, j in zip(cuts, cuts[1:])])
-    named = [f"{x}|{y}" for x, y in zip(*names)]
-    n_groups = np.bincount(word_of, minlength=len(words))
-    cuts = [0, *np.cumsum(n_groups).tolist()]
+    # all tokens in the order of the groups' description, each with the sign that follows it
+    place = np.concatenate([2 * a_group, 2 * b_group + 1])
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    sign = np.where(np.diff(place, append=-1) == 0, 0, 1 + place % 2)
+    text = list(map(tokenizers.signed.__getitem__, (3 * np.concatenate([a_ids, b_ids])[order] + sign).tolist()))
+    sizes = [np.bincount(w, minlength=len(words)) for w in (a_word, b_word, word_of)]
+    cuts = [0, *np.cumsum(sizes[0] + sizes[1]).tolist()]
     links = np.zeros(len(words), np.int64)
     np.add.at(links, word_of, n_links)
-    sizes = np.column_stack([n_a, n_b, n_groups, links, whole]).astype(np.int64)
-    return AlignedWords(sizes, [";".join(named[i:j]) for i, j in zip(cuts, cuts[1:])], pairs, np.searchsorted(word, np.arange(len(words) + 1)), pair, times)
+    groups = ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:])]
+    return AlignedWords(np.column_stack([*sizes, links, whole]).astype(np.int64), groups, pairs, np.searchsorted(word, np.arange(len(words) + 1)), pair, times)
 
 
 class _Numbers(dict):
@@ -196,7 +207,7 @@ def _block_rows(block: int, ids: list[int], numbers: list[np.ndarray], words: Al
         doc = np.repeat(np.arange(len(part)), list(map(len, part)))
         bad = np.bincount(doc, words.sizes[flat, 4] == 0, len(part)) > 0
         bad |= np.fromiter(map(len, part), np.int64, len(part)) == 0
-        digests = ["" if b else hashlib.sha256(";".join(map(words.groups.__getitem__, n.tolist())).encode()).hexdigest() for n, b in zip(part, bad)]
+        digests = ["" if b else hashlib.sha256("".join(map(words.groups.__getitem__, n.tolist()))[:-1].encode()).hexdigest() for n, b in zip(part, bad)]
         flat, doc = flat[~bad[doc]], doc[~bad[doc]]
         sizes = [pa.array(np.bincount(doc, words.sizes[flat, c], len(part)).astype(np.int64)) for c in range(4)]
         key, repeats = _counted(doc * max(1, len(words.sizes)) + flat, np.ones(len(flat), np.int64))
@@ -261,7 +272,7 @@ def _scored(block: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *sums, rows.column("groups_sha256")], [*kept, "n_best", "count_sum", "groups_sha256"])
 
 
-def align_documents(documents: DataFrame, byte_level: str, pieces: str, block_chars: int = 8 << 20) -> DataFrame:
+def align_documents(documents: DataFrame, byte_level: str, pieces: str, block_chars: int = 4 << 20) -> DataFrame:
     """Alignment of the tokens of ``documents(doc_id, text)``: ``n_a, n_b,
     n_groups, n_links``, the links whose pair is the most frequent of its A id
     (``n_best``, ties included), the summed counts of all links (``count_sum``)

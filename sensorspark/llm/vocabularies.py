@@ -50,6 +50,14 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def id_bytes(path: str) -> list[bytes]:
+    """The bytes of each token id of a byte-level BPE file."""
+    with open(path, encoding="utf-8") as f:
+        vocab = json.load(f)["model"]["vocab"]
+    symbol = byte_symbols()
+    return [bytes(map(symbol.__getitem__, token)) for token, _ in sorted(vocab.items(), key=lambda entry: entry[1])]
+
+
 def _merged(model: dict) -> list[str]:
     return ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
 
