@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from sensorspark.sources.tables import table_path
 
 #: Comments and declarations, elements whose content isn't page text, and tags.
+#: No tag reaches over another "<" outside of quotes, so broken markup costs linear time.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|title|svg|math|iframe|object|select)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|svg|math|iframe|object|select)\b(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)

@@ -130,9 +130,11 @@ class RuleEnsemble:
 
 def fit_rules(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, rows: int = 1500, penalty: float = 0.002) -> RuleEnsemble:
     """Fits the ensemble on statistics ``x`` and labels ``y``. Each tree sees
-    ``rows`` rows drawn at random, and half of the columns at each node."""
+    ``rows`` rows drawn at random, and half of the columns at each node. Without
+    labels of both classes nothing tells bad documents from good ones, and every
+    document counts as good."""
     if len(np.unique(y)) < 2:
-        return RuleEnsemble([], 4.0 if not len(y) or y[0] else -4.0)
+        return RuleEnsemble([], 4.0)
     rng, rules = np.random.default_rng(2), {}
     for _ in range(trees):
         drawn = rng.choice(len(y), min(rows, len(y)))

@@ -137,9 +137,9 @@ def _products(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) ->
 @dataclass
 class AlignedWords:
     """Alignment of distinct words. ``groups`` describes the groups of each, as
-    ``a1,a2|b1;`` with the ids of both sides. ``pairs`` are the distinct
-    linked id pairs as ``a << 32 | b``; word i has the entries ``first[i]:first[i + 1]`` of
-    ``pair`` (numbers of pairs) and ``times`` (how often it holds each)."""
+    ``a1,a2|b1;`` with the ids of both sides. ``pairs`` are the distinct linked
+    id pairs as ``a << 32 | b``. Word i has the entries ``first[i]:first[i + 1]``
+    of ``pair`` (numbers of pairs) and ``times`` (how often it holds each)."""
 
     sizes: np.ndarray
     groups: list[str]

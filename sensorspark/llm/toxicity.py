@@ -27,7 +27,7 @@ from sensorspark.sources.tables import table_path
 #: Bytes of a word's beginning that are a term; 0 is the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8, 0)
 #: The categories in the order of the chain.
-CATEGORIES = ("toxic", "severe")
+CATEGORIES = ("severe", "toxic")
 #: From this probability on a document counts as toxic.
 REJECT = 0.3
 
@@ -105,7 +105,9 @@ def choose_terms(sample: DataFrame, most: int) -> np.ndarray:
 def fit_chain(sample: DataFrame, terms: int = 400) -> Chain:
     """Fits the chain on ``sample(text, label)``, a written table of bounded
     size. ``severe`` documents are toxic ones with more marking terms than the
-    median of the toxic ones."""
+    median of the toxic ones; they are predicted first, and the model for toxic
+    documents uses that. Without labelled documents of both classes nothing
+    tells toxic documents from others, and none has a probability above 0."""
     finder = TermFinder(choose_terms(sample, terms))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,10 +120,12 @@ def fit_chain(sample: DataFrame, terms: int = 400) -> Chain:
     x, y = np.zeros((len(rows), len(finder.terms))), rows["label"].to_numpy(float)
     for i, found in enumerate(rows["found"]):
         x[i, np.asarray(found, int)] = 1
+    if len(np.unique(y)) < 2:
+        return Chain(np.zeros(0, np.uint64), [(np.zeros(n), -np.inf) for n in range(len(CATEGORIES))])
     amount = x.sum(axis=1)
-    severe = (y == 1) & (amount > np.median(amount[y == 1]) if y.any() else False)
+    severe = (y == 1) & (amount > np.median(amount[y == 1]))
     models, fold = [], fold_of(len(rows))
-    for target in (y, severe.astype(float)):
+    for target in (severe.astype(float), y):
         models.append(fit_logistic(x, target))
         unseen = np.zeros(len(rows))
         for k in range(FOLDS):

@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import time
 import zlib
 
 import numpy as np
@@ -208,6 +209,23 @@ def test_classifiers_on_held_out_labels(spark, data_root):
         assert (rows["predicted"] == rows[label]).mean() >= least
 
 
+@pytest.mark.parametrize("known", [[], [(i, 0, 1) for i in range(9)], [(i, 1, 0) for i in range(9)], [(900, 0, 1), (901, 1, 0)]], ids=["none", "bad", "good", "unmatched"])
+def test_without_labels_of_both_classes_no_document_is_rejected(spark, scratch_dir, known):
+    texts = [f"Rain fell on hill {i}, and river {i * 7} rose." for i in range(9)]
+    _write(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), scratch_dir, "documents")
+    _write(spark.createDataFrame(known, "doc_id long, quality int, toxic int"), scratch_dir, "labels")
+    assert {r["predicted"] for r in quality.document_quality(spark, scratch_dir).collect()} == {1}
+    assert {r["predicted"] for r in toxicity.toxic_documents(spark, scratch_dir).collect()} == {0}
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch_dir).collect()} == set(range(9))
+
+
+def test_broken_markup_takes_linear_time():
+    for piece in ("<a ", '<a "', "<!x ", "<a '\""):
+        start = time.perf_counter()
+        page_text.main_text(piece * 100_000)
+        assert time.perf_counter() - start < 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none).count() == minhash.near_duplicates(none).count() == 0
