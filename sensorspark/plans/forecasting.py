@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorspark.operators import metrics, models, scaling, sequence, supervised
+from sensorspark.operators import forests, metrics, models, scaling, sequence, supervised
 from sensorspark.plans.pipeline import SensorPipeline
 from sensorspark.schema import CHANNELS, CONTEXT_MEANS, LAGS, MODEL_FEATURES, SEQUENCE_INPUTS, SEQUENCE_TARGETS
 
@@ -157,26 +157,19 @@ def forecast_trace_r10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # forests ---------------------------------------------------------------------
 
-def forest_run(p: SensorPipeline, trees: int = 120, depth: int = 12, seed: int = 42):
-    """Fits one forest per series that has a linear model (>= 12 train rows
-    and a test row) and scores its test rows. Returns (seconds per series,
-    predictions)."""
-    s = supervised_frame(p)
-    cols = [*SERIES, "timestamp_norm", *MODEL_FEATURES, "y_next", "split"]
-    # Partitioned by series, so each fit reads only its own rows.
-    data = p.ws.materialize("forest_input", s.select(*cols), partition_by=SERIES)
-    eligible = linear_models(p).select(*SERIES)
-    keys = [tuple(r) for r in eligible.orderBy(*SERIES).collect()]
-    out = p.ws.path("forest_predictions")
-    timings = models.backtest_forests(
-        data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test"),
-        SERIES, MODEL_FEATURES, "y_next", keys, out, keep=["timestamp_norm"], trees=trees, depth=depth, seed=seed,
-    )
-    if not keys:
-        empty = s.select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), F.lit(None).cast("double").alias("yhat")).limit(0)
-        return timings, empty
-    pred = p.spark.read.parquet(out).select(*SERIES, "timestamp_norm", F.col("y_next").alias("y"), "yhat")
-    return timings, pred
+def forest_run(p: SensorPipeline, trees: int = 120, depth: int = 12, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """A forest for every series that has a linear model (>= 12 train rows and
+    a test row), and the predictions of its test rows. Returns the seconds per
+    series and the predictions; the forests stay as the table ``forests``."""
+    # One row per channel series: boards x 14 at most.
+    s = supervised_frame(p).join(F.broadcast(linear_models(p).select(*SERIES)), SERIES, "left_semi")
+    fitted = forests.fit_forests(s.filter(F.col("split") == "train"), SERIES, "timestamp_norm", MODEL_FEATURES, "y_next", trees, depth, seed)
+    fitted = p.ws.materialize("forests", fitted)
+    test = s.filter(F.col("split") == "test").select(*SERIES, "timestamp_norm", *MODEL_FEATURES, F.col("y_next").alias("y"))
+    pred = p.ws.materialize("forest_predictions", forests.predict_forests(test, fitted, SERIES, MODEL_FEATURES))
+    times = fitted.groupBy(*SERIES).agg(F.sum("seconds").alias("train_s"))
+    times = times.join(pred.groupBy(*SERIES).agg(F.max("seconds").alias("infer_s")), SERIES, "left")
+    return times, pred.select(*SERIES, "timestamp_norm", "y", "yhat")
 
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,11 +212,8 @@ def backtest(spark: SparkSession, data_dir: str, algos: tuple[str, ...] = ("lr",
             m = m.select(*METRIC_COLUMNS).withColumns({"train_s": F.lit(fit_s), "infer_s": F.lit(infer_s)})
         else:
             timings, pred = forest_run(p)
-            # One timing row per fitted series.
-            rows = [(*k, float(v[0]), float(v[1])) for k, v in timings.items()]
-            tdf = spark.createDataFrame(rows, "device_id long, sensor_id string, train_s double, infer_s double")
             m = metrics.regression_metrics(pred, SERIES).withColumn("model", F.lit(a))
-            m = m.select(*METRIC_COLUMNS).join(tdf, SERIES, "left")
+            m = m.select(*METRIC_COLUMNS).join(timings, SERIES, "left")
         parts.append(m)
     out = parts[0]
     for x in parts[1:]:

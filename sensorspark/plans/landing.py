@@ -72,9 +72,9 @@ def ingest_csv_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = SensorPipeline(spark, data_dir)
     rows = parsed_text_rows(p.csv_lines, p.uploads)
     staged = rows.withColumn("run_date", F.to_date(run_start("file")))
-    p.ws.materialize("text_readings", staged, partition_by=["device_id", "run_date"])
+    written = p.ws.materialize("text_readings", staged, partition_by=["device_id", "run_date"])
     p.ws.materialize("text_skipped_lines", skipped_line_counts(p.csv_lines))
-    return p.ws.table("text_readings").select(*READING_COLUMNS)
+    return written.select(*READING_COLUMNS)
 
 
 def quarantined_lines(csv_lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorspark.functions.columns import parse_number, sensor_number
 from sensorspark.functions.rules import clean_predicate, is_invalid
@@ -279,7 +280,7 @@ def write_series_partitions(series: DataFrame, path: str, boards: DataFrame | No
     if boards is not None:
         changed = boards.select("device_id").distinct()
         out = out.join(changed, "device_id", "left_semi")
-        held = read_series_partitions(series.sparkSession, path).select("device_id", "day").distinct()
+        held = read_series_partitions(series.sparkSession, path, out.schema).select("device_id", "day").distinct()
         gone = held.join(changed, "device_id", "left_semi").join(out, ["device_id", "day"], "left_anti")
         # Read completely before the same table is written.
         gone = gone.checkpoint(eager=True)
@@ -287,9 +288,10 @@ def write_series_partitions(series: DataFrame, path: str, boards: DataFrame | No
     overwrite_partitions(gather_partitions(out, ["device_id", "day"]), path, ["device_id", "day"])
 
 
-def read_series_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """The whole table that ``write_series_partitions`` keeps at ``path``."""
-    table = spark.read.parquet(path).filter(F.col("sensor_id").isNotNull())
+def read_series_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The whole table that ``write_series_partitions`` keeps at ``path``. A
+    table without rows has no files, so its ``schema`` has to be given."""
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path).filter(F.col("sensor_id").isNotNull())
     return table.select("device_id", "day", *[c for c in REBASED_COLUMNS if c != "device_id"])
 
 
@@ -298,8 +300,9 @@ def write_partitioned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     date, read back whole."""
     p = SensorPipeline(spark, data_dir)
     path = p.ws.path("series_by_board_day")
-    write_series_partitions(p.rebased_series(), path)
-    return read_series_partitions(spark, path)
+    rebased = p.rebased_series()
+    write_series_partitions(rebased, path)
+    return read_series_partitions(spark, path, partitioned_series(rebased).schema)
 
 
 def channel_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:

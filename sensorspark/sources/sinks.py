@@ -40,18 +40,16 @@ class Workspace:
 
     def materialize(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Writes ``df`` once as parquet table ``name`` and returns the re-read
-        table; a second call with the same name returns the stored table."""
+        table; a second call with the same name returns the stored table. It is
+        read with the schema of ``df``, as a table without rows may have no files."""
         if name not in self._written:
             write_table(df, self.path(name), partition_by=partition_by)
             self._written[name] = self.path(name)
-        return self.spark.read.parquet(self._written[name]).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self._written[name]).select(*df.columns)
 
     def has(self, name: str) -> bool:
         return name in self._written
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._written[name])
-
 
 def gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Brings the rows of a table partition together before a partitioned write,

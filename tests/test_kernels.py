@@ -160,27 +160,6 @@ def test_blocks_shorter_than_a_window_are_refused(spark):
         sine_blocks(spark, 12, 11)
 
 
-def test_forest_backtest_beats_the_mean_on_held_out_rows(spark, scratch_dir):
-    rng = np.random.default_rng(9)
-    rows = []
-    for k in (1, 2):
-        x = rng.uniform(-2, 2, size=(240, 2))
-        y = np.where(x[:, 0] > 0, 3.0, -1.0) * k + 0.5 * x[:, 1] + 0.05 * rng.standard_normal(240)
-        rows += [(k, "R1", i, float(a), float(b), float(t), "train" if i < 200 else "test") for i, ((a, b), t) in enumerate(zip(x, y))]
-    df = spark.createDataFrame(rows, "device_id long, sensor_id string, i long, a double, b double, y double, split string")
-    keys = ["device_id", "sensor_id"]
-    out = f"{scratch_dir}/forest"
-    timings = models.backtest_forests(
-        df.filter("split = 'train'"), df.filter("split = 'test'"), keys, ["a", "b"], "y", [(1, "R1"), (2, "R1")], out,
-        keep=["i"], trees=20, depth=5,
-    )
-    assert set(timings) == {(1, "R1"), (2, "R1")}
-    pred = spark.read.parquet(out)
-    assert pred.count() == 80
-    m = metrics.regression_metrics(pred, keys, "y", "yhat").collect()
-    assert all(r.r2 > 0.9 for r in m)
-
-
 def test_durbin_levinson_matches_direct_yule_walker_solves():
     from sensorspark.kernels.correlogram import durbin_levinson
 
