@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorspark.operators import time_blocks
 
 def _w(keys: Sequence[str], ts: str):
     return Window.partitionBy(*keys).orderBy(ts)
@@ -36,17 +37,20 @@ def chronological_split(
     """Rows numbered 1..n in time order per key: rank <= floor(train n) is
     train, <= floor(val_end n) val, the rest test; the products are taken in
     binary double (n = 90 gives 62 train rows). ``pos_col`` adds the 0-based
-    position within the row's split."""
-    w = _w(keys, ts)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("double")
-    rn = F.row_number().over(w)
-    tmp = df.withColumns({"_rn": rn, "_a": F.floor(n * float(train)), "_b": F.floor(n * float(val_end))})
+    position within the row's split. Rows with a ``_block`` are ranked block by
+    block, so a long series is spread over many tasks."""
+    if time_blocks.BLOCK in df.columns:
+        tmp = time_blocks.ranked(df, keys, ts, "_rn", "_n").drop(time_blocks.BLOCK)
+    else:
+        tmp = df.withColumns({"_rn": F.row_number().over(_w(keys, ts)), "_n": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
+    n = F.col("_n").cast("double")
+    tmp = tmp.withColumns({"_a": F.floor(n * float(train)), "_b": F.floor(n * float(val_end))})
     split = F.when(F.col("_rn") <= F.col("_a"), "train").when(F.col("_rn") <= F.col("_b"), "val").otherwise("test")
     tmp = tmp.withColumn(out, split)
     if pos_col:
         start = F.when(F.col(out) == "train", 0).when(F.col(out) == "val", F.col("_a")).otherwise(F.col("_b"))
         tmp = tmp.withColumn(pos_col, (F.col("_rn") - 1 - start).cast("long"))
-    return tmp.drop("_rn", "_a", "_b")
+    return tmp.drop("_rn", "_n", "_a", "_b")
 
 
 def sliding_sequences(

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorspark.operators import forests, metrics, models, scaling, sequence, supervised
+from sensorspark.functions.columns import seconds_between
+from sensorspark.operators import forests, metrics, models, scaling, sequence, supervised, time_blocks
 from sensorspark.plans.pipeline import SensorPipeline
-from sensorspark.schema import CHANNELS, CONTEXT_MEANS, LAGS, MODEL_FEATURES, SEQUENCE_INPUTS, SEQUENCE_TARGETS
+from sensorspark.schema import CHANNELS, CONTEXT_MEANS, LAGS, MODEL_FEATURES, REBASE_ORIGIN, SEQUENCE_INPUTS, SEQUENCE_TARGETS, STEP_SECONDS
 
 SERIES = ["device_id", "sensor_id"]
 BOARD = ["device_id"]
@@ -20,11 +21,18 @@ MULTI_OUTPUT_COLUMNS = ["device_id", "timestamp_norm", *SEQUENCE_INPUTS, *SEQUEN
 METRIC_COLUMNS = ["device_id", "sensor_id", "model", "n_test", "mae", "rmse", "mape", "r2"]
 
 
-def supervised_frame(p: SensorPipeline) -> DataFrame:
+def supervised_frame(p: SensorPipeline, block_rows: int = 50_000) -> DataFrame:
+    """The supervised table. Lags, targets and ranks are taken within blocks of
+    ``block_rows`` ticks, about half a year, so that no task holds a longer part
+    of a series."""
     s = p.rebased_series()
-    s = supervised.next_step_target(s, SERIES, "timestamp_norm", "res_mean", "y_next")
-    s = supervised.lag_features(s, SERIES, "timestamp_norm", "res_mean", LAGS)
-    s = s.dropna(subset=["y_next", *[f"res_lag{k}" for k in LAGS], "res_mean", *CONTEXT_MEANS])
+    tick = seconds_between(F.lit(REBASE_ORIGIN).cast("timestamp_ntz"), "timestamp_norm") / STEP_SECONDS
+    s = time_blocks.with_margins(s, tick, block_rows, before=max(LAGS), after=1)
+    keys = [*SERIES, time_blocks.BLOCK]
+    s = supervised.next_step_target(s, keys, "timestamp_norm", "res_mean", "y_next")
+    s = supervised.lag_features(s, keys, "timestamp_norm", "res_mean", LAGS)
+    s = time_blocks.without_margins(s).dropna(subset=["y_next", *[f"res_lag{k}" for k in LAGS], "res_mean", *CONTEXT_MEANS])
+    s = p.ws.materialize("supervised_rows", s.select(*SUPERVISED_COLUMNS[:-1], time_blocks.BLOCK))
     s = supervised.chronological_split(s, SERIES, "timestamp_norm", 0.7, 0.9)
     return p.ws.materialize("supervised_table", s.select(*SUPERVISED_COLUMNS))
 
