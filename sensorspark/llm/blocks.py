@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,7 @@ def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def by_key(df: DataFrame, keys: list[str], run: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str, order: tuple[str, ...] = ()) -> DataFrame:
+def by_key(df: DataFrame, keys: list[str], run: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str | StructType, order: tuple[str, ...] = ()) -> DataFrame:
     """Applies ``run`` to each group of equal ``keys`` in one sorted pass per
     partition, without the set-up time of a separate Python call per group."""
 

@@ -10,7 +10,8 @@ Work never grows with the square of a group of copies. Equal sets are one
 class from the start. A bucket first compares its members with its smallest
 one only, which links nearly all of a group. Then only members of a bucket
 that are still in different components are compared with each other, in
-blocks of bounded size, so that no link between components is lost.
+blocks of bounded size, so that no link between components is lost. Their
+signatures meet first, and texts are moved only for possible partners.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorspark.llm.blocks import by_key, pair_blocks, slices
+from sensorspark.llm.blocks import by_key, slices
 from sensorspark.llm.components import connected_components
 from sensorspark.llm.text_bytes import Powers, find_words, mix
 from sensorspark.llm.word_numbers import gather
@@ -34,6 +36,8 @@ from sensorspark.sources.tables import table_path
 HASHES, BITS = 128, 2
 _LONGS = HASHES * BITS // 64
 _ODD_BITS = 0x5555555555555555
+#: Shingles per document that a task is laid out for; longer ones make smaller blocks.
+BLOCK_SHINGLES = 2000
 
 
 def band_rows(similarity: float, missed: float = 1e-4) -> int:
@@ -108,26 +112,91 @@ def _equal_values(a: str, b: str) -> Column:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose full shingle sets share at least ``percent``
-    percent of their union."""
+    """The ``pairs(a, part, b)`` whose full shingle sets share at least
+    ``percent`` percent of their union.
+
+    The pairs of one ``a`` are dealt to tasks by ``part``. The text of ``a`` goes
+    once to each part and is followed there by those of its partners, of which
+    a task holds one slice at a time.
+    """
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
+        powers, held = Powers(), np.zeros(0, np.uint64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                linked, held = [], {}
-                for x, y, b in zip(part.column("a").to_pylist(), part.column("text_a"), shingle_sets(part.column("text_b"), shingle, powers)):
-                    if x not in held:
-                        held = {x: next(shingle_sets(pa.array([y.as_py()]), shingle, powers))}
-                    a = held[x]
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(linked))
-
-    of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    both = pairs.join(of("b"), "b").join(of("a"), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+            for part in slices([batch], "text"):
+                linked = []
+                same = pc.equal(part.column("a"), part.column("b")).to_pylist()
+                for first, own in zip(same, shingle_sets(part.column("text"), shingle, powers)):
+                    if first:
+                        held = own
+                    shared = 0 if first else len(np.intersect1d(held, own, assume_unique=True))
+                    linked.append(not first and 100 * shared >= percent * (len(held) + len(own) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    firsts = pairs.select("a", "part").distinct().withColumn("b", F.col("a"))
+    rows = pairs.select("a", "part", "b").union(firsts.select("a", "part", "b"))
+    rows = rows.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").select("a", "part", "b", "text")
+    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
+    return rows.mapInArrow(check, "a long, b long")
+
+
+def _meetings(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Deals the members of buckets that hold several components to tasks, so
+    that all pairs from different components meet.
+
+    Members of a bucket's largest component need not meet each other. They are
+    cut into blocks numbered from -1 down, the others into blocks from 0 up, and
+    ``lo`` and ``hi`` name the two blocks that meet in a task. So a large group
+    of copies is moved once for each block of the others, not once for each
+    block of its own. A small bucket is a single block.
+    """
+    groups = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("n", "component", "size")).alias("main")
+    sums = groups.groupBy("band", "key").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("size").alias("size"), largest)
+    blocks = lambda n, size: F.greatest(F.ceil(n / F.lit(block_rows)), F.ceil(size / F.lit(block_rows * BLOCK_SHINGLES))).cast("int")
+    single = blocks(F.col("n"), F.col("size")) == 1
+    divided = sums.filter("components > 1").select(
+        "band", "key", F.col("main.component").alias("main"),
+        F.when(single, 0).otherwise(blocks(F.col("main.n"), F.col("main.size"))).alias("mains"),
+        F.when(single, 1).otherwise(blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size"))).alias("others"),
+    )
+    of_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    rows = placed.join(divided, ["band", "key"]).withColumn("block", F.when(of_main, -1 - dealt("mains")).otherwise(dealt("others")))
+    other = F.explode(F.sequence(F.when(of_main, 0).otherwise(-F.col("mains")), F.col("others") - 1))
+    rows = rows.withColumn("other", other)
+    return rows.select("band", "key", "id", "bits", "component", "block", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
+
+
+class _Bucket:
+    """Signatures of the documents that meet in a pair of blocks of a bucket."""
+
+    def __init__(self, rows: pa.Table, least: int) -> None:
+        self.ids, self.component, self.block = (rows.column(c).to_numpy() for c in ("id", "component", "block"))
+        self.band, self.same = rows.column("band")[0].as_py(), rows.column("lo")[0] == rows.column("hi")[0]
+        flat = lambda name: rows.column(name).combine_chunks().flatten().to_numpy().reshape(len(self.ids), -1)
+        self.bits, self.bands, self.least = flat("bits").view(np.uint64), flat("bands"), least
+
+    def partners(self, i: int, component: np.ndarray) -> np.ndarray:
+        """Later rows of other components that may reach the threshold with row
+        ``i`` and share no earlier band with it."""
+        j = np.arange(i + 1, len(self.ids))
+        j = j[(component[j] != component[i]) & (self.same | (self.block[j] != self.block[i]))]
+        x = self.bits[j] ^ self.bits[i]
+        j = j[HASHES - np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(_ODD_BITS)).sum(axis=1) >= self.least]
+        return j[~(self.bands[j, : self.band] == self.bands[i, : self.band]).any(axis=1)]
+
+
+def _with_partners(rows: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    """The rows that have a possible partner, so that only their texts are moved."""
+    bucket = _Bucket(rows, least)
+    needed = np.zeros(len(bucket.ids), bool)
+    for i in range(len(needed) - 1):
+        j = bucket.partners(i, bucket.component)
+        needed[j] = True
+        needed[i] |= len(j) > 0
+    if needed.any():
+        yield from rows.filter(pa.array(needed)).to_batches()
 
 
 def _links_across(rows: pa.Table, shingle: int, percent: int, least: int, powers: Powers) -> Iterator[pa.RecordBatch]:
@@ -136,20 +205,15 @@ def _links_across(rows: pa.Table, shingle: int, percent: int, least: int, powers
     Each pair of documents is compared on their full sets in the first band
     that they share, unless links found before have joined their components.
     """
-    ids, component, block = (rows.column(c).to_numpy() for c in ("id", "component", "block"))
-    band, same = rows.column("band")[0].as_py(), rows.column("lo")[0] == rows.column("hi")[0]
-    bits, bands = (np.array(rows.column(c).to_pylist(), np.int64) for c in ("bits", "bands"))
-    sets = [s for chunk in rows.column("text").chunks for s in shingle_sets(chunk, shingle, powers)]
+    bucket = _Bucket(rows, least)
+    ids, component = bucket.ids, bucket.component.copy()
+    sets = [s for part in slices(rows.to_batches(), "text") for s in shingle_sets(part.column("text"), shingle, powers)]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     starts = np.cumsum(sizes) - sizes
     known, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    component, mark, found = component.copy(), np.zeros(len(known), bool), []
+    mark, found = np.zeros(len(known), bool), []
     for i in range(len(ids) - 1):
-        j = np.arange(i + 1, len(ids))
-        j = j[(component[j] != component[i]) & (same | (block[j] != block[i]))]
-        x = (bits[j] ^ bits[i]).view(np.uint64)
-        j = j[HASHES - np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(_ODD_BITS)).sum(axis=1) >= least]
-        j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
+        j = bucket.partners(i, component)
         if not len(j):
             continue
         own = flat[starts[i] : starts[i] + sizes[i]]
@@ -179,28 +243,30 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, b
     some = signed.filter("n_shingles > 0")
     classes = ws.materialize("classes", some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")))
     first = some.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    first = first.select(F.col("doc_id").alias("id"), "bands", "bits")
-    banded = first.select("id", "bits", F.posexplode("bands").alias("band", "key"))
+    first = first.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "bits")
+    banded = first.select("id", "n_shingles", "bits", F.posexplode("bands").alias("band", "key"))
     buckets = ws.materialize("buckets", banded.groupBy("band", "key").agg(F.min("id").alias("center"), F.count("*").alias("n")).filter("n > 1"))
-    shared = ws.materialize("shared", banded.join(buckets.drop("n"), ["band", "key"]))
+    shared = ws.materialize("shared", banded.join(buckets, ["band", "key"]))
 
     texts = documents.select("doc_id", "text")
-    centers = first.select(F.col("id").alias("center"), F.col("bits").alias("center_bits"))
-    spokes = shared.filter("id <> center").select("center", "id", "bits").dropDuplicates(["center", "id"])
-    spokes = spokes.join(centers, "center").filter(_equal_values("bits", "center_bits") >= least)
-    spokes = ws.materialize("spokes", spokes.select(F.col("center").alias("a"), F.col("id").alias("b")))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / F.lit(block_rows))).cast("int").alias("part")
+    spokes = shared.filter("id <> center").select(F.col("center").alias("a"), part, F.col("id").alias("b"), "bits")
+    spokes = spokes.dropDuplicates(["a", "b"])
+    centers = spokes.select("a", "part").distinct().join(first.select(F.col("id").alias("a"), F.col("bits").alias("center_bits")), "a")
+    spokes = spokes.join(centers, ["a", "part"]).filter(_equal_values("bits", "center_bits") >= least)
+    spokes = ws.materialize("spokes", spokes.select("a", "part", "b"))
     links = ws.materialize("links", confirm(spokes, texts, shingle, percent))
     joined = connected_components(links, ws, "spoke_components")
 
     placed = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = ws.materialize("placed", placed.select("band", "key", "id", "bits", "component"))
-    divided = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    divided = ws.materialize("divided", divided.filter("x <> y").select("band", "key", "n"))
-    members = pair_blocks(placed, ["band", "key"], "id", divided, block_rows).join(first.select("id", "bands"), "id")
-    members = members.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    placed = ws.materialize("placed", placed.select("band", "key", "id", "n_shingles", "bits", "component"))
+    members = _meetings(placed, block_rows).join(first.select("id", "bands"), "id")
+    task = ["band", "key", "lo", "hi"]
+    members = by_key(members, task, lambda rows: _with_partners(rows, least), members.schema)
+    members = ws.materialize("members", members).join(texts.withColumnRenamed("doc_id", "id"), "id")
     powers = Powers()
     across = lambda rows: _links_across(rows, shingle, percent, least, powers)
-    more = by_key(members, ["band", "key", "lo", "hi"], across, "a long, b long")
+    more = by_key(members, task, across, "a long, b long")
     found = connected_components(links.union(more), ws, "components")
 
     component = classes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
