@@ -340,23 +340,33 @@ def target_scales(p: SensorPipeline) -> DataFrame:
     return agg.select("device_id", F.col("_s.mean").alias("t_mean"), F.col("_s.scale").alias("t_scale"))
 
 
-def gru_run(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args):
-    """Trains the recurrent forecaster on the train sequences (validation
-    sequences drive early stopping) and scores the test sequences in
-    original units. Returns (model, predictions)."""
+def gru_fit(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args) -> tuple[sequence.GruModel, DataFrame]:
+    """Trains the recurrent forecaster on the train sequences; validation
+    sequences drive early stopping. Returns the model and the test blocks."""
     keys = ["device_id", "split"]
     blocks = sequence.sequence_blocks(scaled_rows(p), keys, "timestamp_norm", SEQUENCE_INPUTS, SEQUENCE_TARGETS, length)
     blocks = p.ws.materialize(f"gru_blocks_{length}", blocks)
     train, val, test = (blocks.filter(F.col("split") == s) for s in ("train", "val", "test"))
-    model = sequence.fit_gru(train, val, keys, len(SEQUENCE_INPUTS), len(SEQUENCE_TARGETS), length, **fit_args)
+    return sequence.fit_gru(train, val, keys, len(SEQUENCE_INPUTS), len(SEQUENCE_TARGETS), length, **fit_args), test
+
+
+def gru_predict(p: SensorPipeline, model: sequence.GruModel, test: DataFrame) -> DataFrame:
+    """The model's predictions of the test blocks in original units."""
     # One row of 14 means and scales per board.
-    pred = sequence.predict_gru(test, keys, model).join(F.broadcast(target_scales(p)), "device_id")
+    pred = sequence.predict_gru(test, ["device_id", "split"], model).join(F.broadcast(target_scales(p)), "device_id")
 
     def unscale(c: str):
         return F.transform(c, lambda v, i: v * F.col("t_scale")[i] + F.col("t_mean")[i])
 
     out = pred.select("device_id", "end_ts", unscale("y").alias("y"), unscale("yhat").alias("yhat"))
-    return model, p.ws.materialize(f"gru_predictions_{length}", out)
+    return p.ws.materialize(f"gru_predictions_{model.length}", out)
+
+
+def gru_run(p: SensorPipeline, length: int = GRU_LENGTH, **fit_args) -> tuple[sequence.GruModel, DataFrame]:
+    """Trains the recurrent forecaster and scores the test sequences. Returns
+    (model, predictions)."""
+    model, test = gru_fit(p, length, **fit_args)
+    return model, gru_predict(p, model, test)
 
 
 def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,11 +376,15 @@ def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The loss history is written beside them."""
     p = SensorPipeline(spark, data_dir)
     model, pred = gru_run(p)
-    hist = spark.createDataFrame(model.history or [], "epoch int, loss double, val_loss double")
-    p.ws.materialize("gru_history", hist)
+    write_gru_history(p, model)
     return pred
 
 
+def write_gru_history(p: SensorPipeline, model: sequence.GruModel) -> DataFrame:
+    """One row per epoch with the training and validation loss."""
+    return p.ws.materialize("gru_history", p.spark.createDataFrame(model.history, "epoch int, loss double, val_loss double"))
+
+
 def gru_errors(pred: DataFrame) -> DataFrame:
     z = pred.select("device_id", "end_ts", F.posexplode(F.arrays_zip("y", "yhat")).alias("i", "e"))
     return z.select(

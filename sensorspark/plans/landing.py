@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from sensorspark.functions.columns import nan_to_null, run_start, seconds_between
 from sensorspark.plans.pipeline import SensorPipeline
-from sensorspark.schema import READING_COLUMNS
+from sensorspark.schema import CHANNEL_RAW, CHANNELS, READING_COLUMNS
 from sensorspark.sources.landing import latest_uploads
 from sensorspark.sources.text_logs import classify_lines, parse_fields
 
 QUARANTINE_REASONS = ("short", "long", "bad_field")
+#: Heater voltage from which a sensor is in its hot phase.
+HIGH_HEATER_V = 0.55
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +167,35 @@ def clock_reset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_resets(SensorPipeline(spark, data_dir).current)
 
 
+def heater_phases(timed: DataFrame, threshold: float = HIGH_HEATER_V) -> DataFrame:
+    """Every file cut into maximal runs of rows with the heater at or above
+    ``threshold`` and below it, with each channel's mean per run. Rows without a
+    heater voltage are left out and end no run. A window per file: a file holds
+    one run of the logger, and its rows stay where the window put them."""
+    w = Window.partitionBy("file").orderBy("line_no")
+    rows = timed.filter(F.col("heater_v").isNotNull() & ~F.isnan("heater_v"))
+    rows = rows.withColumn("phase", F.when(F.col("heater_v") >= threshold, "high").otherwise("low"))
+    rows = rows.withColumn("turn", (F.col("phase") != F.lag("phase", 1).over(w)).cast("long"))
+    rows = rows.withColumn("phase_no", F.coalesce(F.sum("turn").over(w), F.lit(0)))
+    means = {"co_avg": "co_ppm", "rh_avg": "humidity_rh", **dict(zip(CHANNELS, CHANNEL_RAW))}
+    return rows.groupBy("file", "phase_no").agg(
+        F.min("device_id").alias("device_id"),
+        F.min("phase").alias("phase"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.min_by("timestamp_raw", "line_no").alias("start_at"),
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.avg(nan_to_null(raw)).alias(name) for name, raw in means.items()],
+    )
+
+
+def heater_phase_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of a temperature-modulated gas sensor: one row per heater
+    phase of every current file with the mean of each channel, which 5-minute
+    means would blur."""
+    return heater_phases(SensorPipeline(spark, data_dir).timed)
+
+
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board: all landed rows, exact duplicates, files, files landed by
     several uploads and distinct lines of superseded uploads."""

@@ -208,6 +208,22 @@ l AS (SELECT *, lag(ts) OVER (PARTITION BY file ORDER BY line_no) AS prev FROM t
 SELECT file, max(device_id) AS device_id, count(*) AS n_resets, min(line_no) AS first_reset_line
 FROM l WHERE ts < prev GROUP BY file"""
 
+HEATER_PHASE_FEATURES_SQL = "WITH" + _TIMED + """,
+numbered AS (
+  SELECT *, heater_v >= 0.55 AS high, row_number() OVER (PARTITION BY file ORDER BY line_no)
+    - row_number() OVER (PARTITION BY file, heater_v >= 0.55 ORDER BY line_no) AS island
+  FROM timed2 WHERE heater_v IS NOT NULL AND NOT isnan(heater_v)
+),
+phases AS (
+  SELECT file, high, min(device_id) AS device_id, min(line_no) AS first_line, max(line_no) AS last_line, count(*) AS n_rows,
+    """ + ", ".join(f"avg({c}) FILTER (WHERE NOT isnan({c})) AS {n}" for c, n in [("co_ppm", "co_avg"), ("humidity_rh", "rh_avg"), *((f"r{i}", f"R{i}_mean") for i in range(1, 15))]) + """
+  FROM numbered GROUP BY file, high, island
+)
+SELECT p.file, row_number() OVER (PARTITION BY p.file ORDER BY first_line) - 1 AS phase_no, p.device_id,
+  CASE WHEN high THEN 'high' ELSE 'low' END AS phase, first_line, last_line, t.timestamp_raw AS start_at, n_rows, co_avg, rh_avg,
+  """ + ", ".join(f"R{i}_mean AS R{i}" for i in range(1, 15)) + """
+FROM phases p JOIN timed2 t ON t.file = p.file AND t.line_no = p.first_line"""
+
 DUPLICATE_ROWS_REPORT_SQL = "WITH" + _CURRENT.replace("cur AS (", "cur_unused AS (") + """,
 lines AS (SELECT DISTINCT device_id, file, upload_id, line_no FROM readings)
 SELECT r.device_id, r.n_rows, r.n_rows - l.n_lines AS n_exact_dups, l.n_files, l.n_reup AS n_reuploaded_files, coalesce(s.n_sup, 0) AS n_superseded_rows
@@ -679,6 +695,7 @@ def reference_sql() -> dict[str, str]:
         "device_daily_summary": DEVICE_DAILY_SUMMARY_SQL,
         "rows_after_retirement": ROWS_AFTER_RETIREMENT_SQL,
         "clock_reset_files": CLOCK_RESET_FILES_SQL,
+        "heater_phase_features": HEATER_PHASE_FEATURES_SQL,
         "duplicate_rows_report": DUPLICATE_ROWS_REPORT_SQL,
         "split_counts": SPLIT_COUNTS_SQL,
         "persistence_metrics": PERSISTENCE_METRICS_SQL,
