@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from sensorspark.kernels.gru import Shapes, init_params
+from sensorspark.kernels.gru import Shapes, forward, init_params, loss_and_grad
 from sensorspark.kernels.stl import default_spans, stl
 from sensorspark.kernels.unitroot import adf, mackinnon_p
 from sensorspark.operators import diagnostics, metrics, models
@@ -103,6 +103,15 @@ def test_gru_gradient_check():
     assert Shapes(19).size == 21390
 
 
+def test_gru_works_in_the_precision_of_its_input():
+    s, rng = Shapes(3, 8, 8, 2), np.random.default_rng(3)
+    w, x, y = init_params(s, 1), rng.standard_normal((5, 6, 3)), rng.standard_normal((5, 2))
+    assert forward(s, w, x.astype(np.float32)).dtype == np.float32
+    (loss, grad), (single_loss, single_grad) = (loss_and_grad(s, w, x.astype(t), y.astype(t)) for t in (float, np.float32))
+    assert single_grad.dtype == np.float32 and np.isclose(loss, single_loss, rtol=1e-5)
+    assert np.allclose(grad, single_grad, atol=1e-5)
+
+
 KEYS = ["k", "split"]
 
 
@@ -135,6 +144,20 @@ def test_gru_learns_phase_shifted_sines(spark):
     assert rmse < np.sqrt(np.mean((base[ends] - y) ** 2))
 
 
+def test_an_epoch_sends_one_average_to_the_driver(spark):
+    """About 30 shards train with 30 kB of weights and Adam state each; their
+    average passes a limit that all of them together exceed."""
+    _, blocks = sine_blocks(spark, 12, 16)
+    blocks.count()
+    conf, name = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    conf.set(name, "300k")
+    try:
+        model = fit_sines(blocks, epochs=2)
+    finally:
+        conf.remove(name)
+    assert [h["epoch"] for h in model.history] == [1, 2]
+
+
 def test_blocks_hold_the_samples_of_the_whole_series(spark):
     """Blocks of 16 and of 4,096 rows give the same windows and predictions."""
     model = None
