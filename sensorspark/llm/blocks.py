@@ -75,3 +75,20 @@ def pair_blocks(df: DataFrame, keys: list[str], row_id: str, sizes: DataFrame, b
     cut = cut.withColumn("block", F.pmod(F.xxhash64(row_id), F.col("_parts")).cast("int"))
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     return cut.select("*", F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi")).drop("n", "_parts", "_other")
+
+
+def possible_matches(df: DataFrame, key: str, wanted: DataFrame, words: int = 1 << 19) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be in the one column of ``wanted``:
+    all that are, and few others. A join that follows then moves only these.
+
+    The wanted keys are bits of a map of at most ``words`` 64-bit words, which
+    every task gets whole. With more keys than the map has room for, more other
+    rows stay, but no wanted one is lost.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * words))
+    bit = lambda column: (place(column) % 64).cast("int")
+    word = lambda column: F.floor(place(column) / 64).alias("_word")
+    marks = wanted.select(word(wanted.columns[0]), F.call_function("shiftleft", F.lit(1).cast("long"), bit(wanted.columns[0])).alias("_bit"))
+    marks = marks.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    near = df.withColumn("_word", word(key)).join(F.broadcast(marks), "_word")
+    return near.filter(F.getbit("_bits", bit(key)) == 1).select(*df.columns)

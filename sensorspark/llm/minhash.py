@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorspark.llm.blocks import by_key, slices
+from sensorspark.llm.blocks import by_key, possible_matches, slices
 from sensorspark.llm.components import connected_components
 from sensorspark.llm.text_bytes import Powers, find_words, mix
 from sensorspark.llm.word_numbers import gather
@@ -135,6 +135,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
 
     firsts = pairs.select("a", "part").distinct().withColumn("b", F.col("a"))
     rows = pairs.select("a", "part", "b").union(firsts.select("a", "part", "b"))
+    texts = possible_matches(texts, "doc_id", pairs.select("a").union(pairs.select("b")))
     rows = rows.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").select("a", "part", "b", "text")
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
     return rows.mapInArrow(check, "a long, b long")
@@ -263,7 +264,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, b
     members = _meetings(placed, block_rows).join(first.select("id", "bands"), "id")
     task = ["band", "key", "lo", "hi"]
     members = by_key(members, task, lambda rows: _with_partners(rows, least), members.schema)
-    members = ws.materialize("members", members).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    members = ws.materialize("members", members)
+    members = members.join(possible_matches(texts, "doc_id", members.select("id")).withColumnRenamed("doc_id", "id"), "id")
     powers = Powers()
     across = lambda rows: _links_across(rows, shingle, percent, least, powers)
     more = by_key(members, task, across, "a long, b long")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from sensorspark.llm import byte_pairs, minhash, packing, page_text, quality, token_files, toxicity, vector_dedup, vector_search, vocabularies, warc
+from sensorspark.llm import blocks, byte_pairs, minhash, packing, page_text, quality, token_files, toxicity, vector_dedup, vector_search, vocabularies, warc
 
 ODD = [None, "", " ", "a  b\n \nc", "idiot", "É" * 40, "<|endoftext|> x", "漢字 かな\t12", "word " * 5000, "a b", "a b"]
 
@@ -97,6 +97,16 @@ def test_elias_fano_selects_every_value(n, high):
     assert found.values().tolist() == [found.select(i) for i in range(n)] == values.tolist()
 
 
+def test_only_texts_that_may_be_compared_are_moved(spark):
+    ids = spark.range(-5000, 5000, numPartitions=4)
+    wanted = ids.filter("id % 100 = 0").selectExpr("id AS other")
+    kept = {r["id"] for r in blocks.possible_matches(ids, "id", wanted).collect()}
+    assert kept >= set(range(-5000, 5000, 100)) and len(kept) < 110
+    # a map with too little room keeps more rows and loses none
+    assert {r["id"] for r in blocks.possible_matches(ids, "id", wanted, words=2).collect()} >= kept
+    assert blocks.possible_matches(ids, "id", wanted.limit(0)).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     texts = [None, "", "one two", "ONE two", "one"]
