@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorspark.kernels.gru import Shapes, forward, init_params, loss_and_grad
 from sensorspark.kernels.stl import default_spans, stl
@@ -221,3 +222,12 @@ def test_linear_backtest_matches_numpy_least_squares(spark, data_root):
         assert np.allclose(got, want, rtol=1e-6, atol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_decompositions_of_small_tables_are_dealt_to_all_tasks(spark):
+    """The series are made up for the test."""
+    rows = spark.range(40 * 30).selectExpr("id % 40 AS k", "id AS t", "sin(id) + id % 7 AS v")
+    rows = rows.selectExpr("k", "t", "v + row_number() OVER (PARTITION BY k ORDER BY t) AS v")
+    found = diagnostics.stl_decompose(rows, ["k"], "t", "v", period=11)
+    parts = found.select("k", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(parts) == 40 and len({r["part"] for r in parts}) > 4
