@@ -3,10 +3,13 @@ selections reach the scans, and raw rows are shuffled once."""
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from sensorspark.operators import timeline
-from sensorspark.plans import landing, series
+from sensorspark.plans import landing, pipeline, series
 from sensorspark.plans.pipeline import SensorPipeline
 
 
@@ -62,3 +65,18 @@ def test_rebased_series_reads_the_measures_once(spark, data_root):
     text = plan_text(timeline.rebase_time(timeline.resample_wide(p.timed)))
     scans = [line for line in text.splitlines() if "FileScan" in line and "heater_v" in line]
     assert len(scans) == 1
+
+
+def test_run_starts_are_parsed_once_per_file(spark, data_root, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def counted(path):
+        parsed.add(1)
+        return datetime.datetime(2024, 1, 1)
+
+    monkeypatch.setattr(pipeline, "run_start", counted)
+    p = SensorPipeline(spark, f"{data_root}/sf0.001")
+    rows = p.timed.filter("timestamp_raw IS NOT NULL").collect()
+    assert all(r["start_ts"] for r in rows)
+    assert 0 < parsed.value <= p.readings.select("file").distinct().count() < len(rows)
